@@ -8,7 +8,7 @@ counts (one row per partition) turns those into global numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.draws import draw_row
@@ -18,15 +18,22 @@ from sparktally.session import checkpointed, shuffle_partitions
 _LOCAL_BITS = 33
 
 
-def number_rows(df: DataFrame, order_by: str, out: str = "row_no", partitions: int | None = None) -> DataFrame:
-    """Add ``out``: 0..R-1 in ascending order of the unique column ``order_by``.
+def number_rows(
+    df: DataFrame,
+    order_by: str | list[Column],
+    out: str = "row_no",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: 0..R-1 in ascending order of ``order_by``, which must be unique.
 
-    The result is checkpointed, so its numbers stay fixed even if tasks are
-    re-run on other executors.
+    ``order_by`` is a column name or a list of ascending sort columns. The
+    result is checkpointed, so its numbers stay fixed even if tasks are re-run
+    on other executors.
     """
     spark = df.sparkSession
     parts = partitions or shuffle_partitions(spark)
-    ranged = df.repartitionByRange(parts, F.col(order_by)).sortWithinPartitions(order_by)
+    keys = [F.col(order_by)] if isinstance(order_by, str) else list(order_by)
+    ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     tagged = checkpointed(
         ranged.withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
