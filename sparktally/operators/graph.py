@@ -3,31 +3,73 @@
 Each round joins only the *frontier* (vertices whose value changed in the
 previous round) to the edges, takes the best candidate per target with a
 grouped ``min`` (partially aggregated map-side, so a vertex with a huge
-in-degree does not make a hot reducer), and keeps the improvements. Only
-the number of improved vertices reaches the driver. Vertex state is
-checkpointed every round into the shared checkpoint folder, which cuts the
-lineage and lets a lost executor be replaced without replaying earlier
-rounds. A round limit raises instead of returning a partial answer.
-
-When the frontier is small (checked by counting it) it is broadcast, so the
-edge table is scanned in place with no shuffle and a high-degree vertex
-costs no more than any other; a large frontier is joined with a shuffle.
+in-degree does not make a hot reducer), and merges the candidates into the
+vertex state in one join that also flags what changed. Only the number of
+changed vertices reaches the driver.
+
+The state of each round is persisted, and every few rounds it is written to
+the shared checkpoint folder, which cuts the lineage: a lost executor costs
+at most those few rounds of recomputation. A round limit raises instead of
+returning a partial answer.
+
+When the frontier is small (its size is the count already taken) it is
+broadcast, so the edge table is scanned in place with no shuffle and a
+high-degree vertex costs no more than any other; a large frontier is joined
+with a shuffle, where adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktally.session import BROADCAST_ROW_LIMIT, checkpointed, shuffle_partitions
 
 DEFAULT_MAX_ROUNDS = 1000
+# Rounds between reliable checkpoints of the vertex state.
+CHECKPOINT_EVERY = 4
 
 
 class NoConvergenceError(RuntimeError):
     """An iteration did not settle within its round limit."""
 
 
+class _State:
+    """Vertex state ``id, value, changed`` carried from round to round."""
+
+    def __init__(self, df: DataFrame):
+        self.rounds = 0
+        self.df = self._keep(df, cut=True)
+        self.changed = self.df.where("changed").count()
+
+    @staticmethod
+    def _keep(df: DataFrame, cut: bool) -> DataFrame:
+        if cut:
+            return checkpointed(df)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def frontier(self) -> DataFrame:
+        return self.df.where("changed").select("id", "value")
+
+    def advance(self, merged: DataFrame, max_rounds: int, what: str) -> None:
+        self.rounds += 1
+        if self.rounds > max_rounds:
+            raise NoConvergenceError(f"{what} did not settle within {max_rounds} rounds")
+        old = self.df
+        self.df = self._keep(merged, cut=self.rounds % CHECKPOINT_EVERY == 0)
+        self.changed = self.df.where("changed").count()
+        old.unpersist()
+
+
+def _offers(state: _State, edges: DataFrame, value: Column) -> DataFrame:
+    """Best candidate value per edge target, from the frontier only."""
+    frontier = state.frontier()
+    side = F.broadcast(frontier) if state.changed <= BROADCAST_ROW_LIMIT else frontier
+    joined = edges.join(side, edges["src"] == side["id"])
+    return joined.groupBy(F.col("dst").alias("id")).agg(F.min(value).alias("offer"))
+
+
 def vertices(edges: DataFrame) -> DataFrame:
     """Every id that heads an edge row or is a target."""
     heads = edges.select(F.col("src").alias("id"))
@@ -35,11 +77,6 @@ def vertices(edges: DataFrame) -> DataFrame:
     return heads.unionByName(targets).distinct()
 
 
-def _frontier_join(frontier: DataFrame, frontier_rows: int, edges: DataFrame) -> DataFrame:
-    side = F.broadcast(frontier) if frontier_rows <= BROADCAST_ROW_LIMIT else frontier
-    return edges.join(side, edges["src"] == side["id"])
-
-
 def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
     """``id, component``: the smallest id reachable ignoring edge direction.
 
@@ -47,43 +84,28 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
     deduplicated and stripped of self-loops. Round zero starts every vertex
     at ``least(id, smallest neighbour)``; later rounds push changed labels.
     """
-    spark = edges.sparkSession
-    parts = shuffle_partitions(spark)
+    parts = shuffle_partitions(edges.sparkSession)
     links = edges.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     sym = checkpointed(both.distinct().repartition(parts, "src"))
     first = sym.groupBy("src").agg(F.min("dst").alias("m"))
-    labels = checkpointed(
+    start = (
         vertices(edges)
         .join(first, F.col("id") == F.col("src"), "left")
-        .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("label"))
+        .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("value"))
+        .withColumn("changed", F.col("value") < F.col("id"))
         .repartition(parts, "id")
     )
-    frontier = checkpointed(labels.where(F.col("label") < F.col("id")))
-    frontier_rows = frontier.count()
-    rounds = 0
-    while frontier_rows > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise NoConvergenceError(f"components did not settle within {max_rounds} rounds")
-        offers = (
-            _frontier_join(frontier, frontier_rows, sym)
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("offer"))
+    state = _State(start)
+    while state.changed > 0:
+        offers = _offers(state, sym, F.col("value"))
+        merged = state.df.join(offers, "id", "left").select(
+            "id",
+            F.least("value", F.coalesce("offer", "value")).alias("value"),
+            F.coalesce(F.col("offer") < F.col("value"), F.lit(False)).alias("changed"),
         )
-        improved = checkpointed(
-            offers.join(labels, "id")
-            .where(F.col("offer") < F.col("label"))
-            .select("id", F.col("offer").alias("label"))
-        )
-        frontier_rows = improved.count()
-        if frontier_rows:
-            labels = checkpointed(
-                labels.join(improved.withColumnRenamed("label", "new"), "id", "left")
-                .select("id", F.coalesce("new", "label").alias("label"))
-            )
-        frontier = improved
-    return labels.select("id", F.col("label").alias("component"))
+        state.advance(merged, max_rounds, "components")
+    return state.df.select("id", F.col("value").alias("component"))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
@@ -104,41 +126,27 @@ def shortest_paths(
     vertices, and every vertex when ``source`` is not a vertex, get NULL.
     Negative weights are rejected.
     """
-    spark = edges.sparkSession
-    parts = shuffle_partitions(spark)
+    parts = shuffle_partitions(edges.sparkSession)
     w = (weight if weight is not None else F.lit(1)).cast(dist_type)
     weighted = edges.where(F.col("dst").isNotNull()).select("src", "dst", w.alias("w"))
     if weighted.where(F.col("w") < 0).limit(1).count():
         raise ValueError("shortest paths need non-negative edge weights")
     graph = checkpointed(weighted.groupBy("src", "dst").agg(F.min("w").alias("w")))
     verts = vertices(edges)
-    start = verts.where(F.col("id") == F.lit(source)).select("id", F.lit(0).cast(dist_type).alias("dist"))
-    dist = checkpointed(start.repartition(parts, "id"))
-    frontier = dist
-    frontier_rows = frontier.count()
-    rounds = 0
-    while frontier_rows > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise NoConvergenceError(f"shortest paths did not settle within {max_rounds} rounds")
-        offers = (
-            _frontier_join(frontier, frontier_rows, graph)
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min(F.col("dist") + F.col("w")).alias("offer"))
-        )
-        improved = checkpointed(
-            offers.join(dist, "id", "left")
-            .where(F.col("dist").isNull() | (F.col("offer") < F.col("dist")))
-            .select("id", F.col("offer").alias("dist"))
+    start = verts.where(F.col("id") == F.lit(source)).select(
+        "id", F.lit(0).cast(dist_type).alias("value"), F.lit(True).alias("changed")
+    )
+    state = _State(start.repartition(parts, "id"))
+    while state.changed > 0:
+        offers = _offers(state, graph, F.col("value") + F.col("w"))
+        merged = state.df.join(offers, "id", "full").select(
+            "id",
+            F.least("value", "offer").alias("value"),
+            F.coalesce(F.col("offer") < F.col("value"), F.col("value").isNull()).alias("changed"),
         )
-        frontier_rows = improved.count()
-        if frontier_rows:
-            dist = checkpointed(
-                dist.join(improved.withColumnRenamed("dist", "new"), "id", "full")
-                .select("id", F.coalesce("new", "dist").alias("dist"))
-            )
-        frontier = improved
-    return verts.join(dist, "id", "left").select("id", F.col("dist").cast(dist_type).alias("dist"))
+        state.advance(merged, max_rounds, "shortest paths")
+    dist = state.df.select("id", F.col("value").cast(dist_type).alias("dist"))
+    return verts.join(dist, "id", "left")
 
 
 def distance_histogram(dist: DataFrame) -> DataFrame:

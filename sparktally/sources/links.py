@@ -11,30 +11,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.functions.ids import parse_id
-from sparktally.functions.text import trim_blanks
 
 # Shape of a valid trimmed line. Only single-character classes are repeated,
 # so very long lines match in linear time without deep regex recursion.
 LINK_LINE_SHAPE = r"^[0-9]+:[ \t0-9]*$"
+# A run of 19 or more significant digits might not fit in a bigint.
+LONG_ID = r"[1-9][0-9]{18}"
 
 
 def parse_link_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``src``, ``dsts`` (array of bigint) and ``valid`` to every line."""
-    trimmed = trim_blanks(F.col(line))
+    """Add ``src``, ``dsts`` (array of bigint) and ``valid`` to every line.
+
+    The shape check already guarantees every token is digits, so the
+    per-token range check only runs on the rare lines holding a very long id.
+    """
+    trimmed = F.trim(F.col(line), F.lit(" \t"))
+    shape = F.coalesce(trimmed.rlike(LINK_LINE_SHAPE), F.lit(False))
     head = F.substring_index(trimmed, ":", 1)
     # Valid lines hold one colon, so the text after the last colon is the targets.
     rest = F.substring_index(trimmed, ":", -1)
-    dsts = F.transform(F.regexp_extract_all(rest, F.lit("[0-9]+"), 0), lambda t: parse_id(t))
-    parsed = lines.withColumn("_shape", F.coalesce(trimmed.rlike(LINK_LINE_SHAPE), F.lit(False)))
-    parsed = parsed.withColumn("src", F.when(F.col("_shape"), parse_id(head)))
-    parsed = parsed.withColumn("dsts", F.when(F.col("_shape"), dsts))
-    valid = (
-        F.col("_shape")
-        & F.col("src").isNotNull()
-        & F.coalesce(F.forall("dsts", lambda d: d.isNotNull()), F.lit(False))
+    dsts = F.transform(F.regexp_extract_all(rest, F.lit("[0-9]+"), 0), lambda t: t.try_cast("bigint"))
+    fits = ~trimmed.rlike(LONG_ID) | (
+        head.try_cast("bigint").isNotNull() & F.forall(dsts, lambda d: d.isNotNull())
+    )
+    valid = shape & fits
+    return lines.select(
+        "*",
+        F.when(valid, head.try_cast("bigint")).alias("src"),
+        F.when(valid, dsts).alias("dsts"),
+        valid.alias("valid"),
     )
-    return parsed.withColumn("valid", valid).drop("_shape")
 
 
 def link_edges(lines: DataFrame, key: str = "line_id") -> DataFrame:
