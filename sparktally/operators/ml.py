@@ -21,6 +21,20 @@ from pyspark.sql import functions as F
 from sparktally.session import shuffle_partitions
 
 
+def as_vector(features: str = "features", width: int | None = None) -> Column:
+    """ML vector of an ``array<double>`` column.
+
+    Readers drop rows with missing numbers, but the optimizer may evaluate
+    this expression beside that filter (for instance when a caller filters
+    on a prediction). Elements are therefore made non-nullable, and with a
+    known ``width`` a NULL array becomes NaNs, so such rows cannot fail.
+    """
+    values = F.col(features)
+    if width is not None:
+        values = F.coalesce(values, F.array_repeat(F.lit(float("nan")), width))
+    return array_to_vector(F.transform(values, lambda x: F.coalesce(x, F.lit(float("nan")))))
+
+
 def _stable_order(df: DataFrame, key: str) -> DataFrame:
     parts = shuffle_partitions(df.sparkSession)
     return df.repartition(parts, key).sortWithinPartitions(key)
@@ -40,7 +54,7 @@ def fit_kmeans(
     key: str = "line_id",
 ) -> KMeansFit:
     """Fit k-means with a random start; iterate until no centroid moves."""
-    train = _stable_order(points, key).select(array_to_vector("features").alias("features"))
+    train = _stable_order(points, key).select(as_vector().alias("features"))
     model = KMeans(k=k, maxIter=max_iter, initMode="random", seed=seed, tol=0.0).fit(train)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
     return KMeansFit(centers, model.summary.numIter)
@@ -96,7 +110,7 @@ def fit_forest(
     key: str = "line_id",
 ) -> ForestFit:
     """Binary forest: gini impurity, automatic feature subsets, no categorical features."""
-    data = _stable_order(train, key).select(array_to_vector("features").alias("features"), "label")
+    data = _stable_order(train, key).select(as_vector().alias("features"), "label")
     forest = RandomForestClassifier(
         numTrees=trees,
         impurity="gini",
@@ -115,7 +129,7 @@ def forest_summary(spark, fit: ForestFit) -> DataFrame:
 
 def predict_majority(fit: ForestFit, df: DataFrame, out: str = "prediction") -> DataFrame:
     """Each tree votes; the majority label wins, ties to the lower label."""
-    scored = df.withColumn("_vec", array_to_vector("features"))
+    scored = df.withColumn("_vec", as_vector("features", fit.model.numFeatures))
     votes = []
     for i, tree in enumerate(fit.model.trees):
         tree = tree.copy()
