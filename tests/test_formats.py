@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import duck_rows, same_rows
+from rows import duck_rows, same_rows
 from sparktally.plans import links, titles
 from sparktally.sources import text_files
 

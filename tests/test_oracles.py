@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_rows, same_rows
+from rows import duck_rows, same_rows
 from sparktally.plans import cells, graphs, links, sentences, streams, titles, vectors
 
 QUERIES = {
