@@ -24,6 +24,7 @@ def friend_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_friend_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Friendship lines that are not a vertex id followed by neighbour ids."""
     return graph_source.malformed_vertex_lists(tables.friend_lines(spark, folder))
 
 
@@ -56,6 +57,7 @@ def road_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_road_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Road lines that are not ``[id, value, [[dst, weight], ...]]`` with weights of at least 0."""
     return graph_source.malformed_weighted_lines(tables.road_lines(spark, folder))
 
 
@@ -178,12 +180,18 @@ paths AS (SELECT id, dist FROM verts LEFT JOIN r USING (id))
 
 
 FRIEND_EDGES_SQL = "WITH" + _SQL_FRIENDS + "SELECT line_id, src, dst FROM gedges"
+MALFORMED_FRIEND_LINES_SQL = (
+    "WITH" + _SQL_FRIENDS + "SELECT line_id, line FROM friend_lines WHERE line_id NOT IN (SELECT line_id FROM gedges)"
+)
 CONNECTED_COMPONENTS_SQL = _components_sql(_SQL_FRIENDS, "gedges") + "SELECT id, comp AS component FROM r"
 COMPONENT_SIZES_SQL = (
     _components_sql(_SQL_FRIENDS, "gedges")
     + "SELECT comp AS component, count(*)::BIGINT AS size FROM r GROUP BY comp"
 )
 LINK_COMPONENTS_SQL = _components_sql(_SQL_LINK_EDGES, "edges") + "SELECT id, comp AS component FROM r"
+MALFORMED_ROAD_LINES_SQL = (
+    "WITH" + _SQL_ROADS + "SELECT line_id, line FROM road_lines WHERE line_id NOT IN (SELECT line_id FROM redges)"
+)
 ROAD_EDGES_SQL = "WITH" + _SQL_ROADS + "SELECT line_id, src, value, dst, weight FROM redges"
 SHORTEST_WEIGHTED_PATHS_SQL = _paths_sql(_SQL_ROADS, "redges", "weight", "DOUBLE") + "SELECT id, dist FROM paths"
 SHORTEST_HOPS_SQL = _paths_sql(_SQL_LINK_EDGES, "edges", "1", "BIGINT") + "SELECT id, dist FROM paths"

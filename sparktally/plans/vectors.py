@@ -28,6 +28,7 @@ def car_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_car_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Car lines that are not a non-empty name and six numbers."""
     return vector_source.malformed_named_vectors(tables.car_lines(spark, folder))
 
 
@@ -85,6 +86,7 @@ def sample_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_sample_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample lines without eight numbers and a last field (a 0 or 1 label on training lines)."""
     return vector_source.malformed_labeled_vectors(tables.sample_lines(spark, folder))
 
 
@@ -154,3 +156,10 @@ samples AS (
 
 CAR_VECTORS_SQL = "WITH" + _SQL_CARS + "SELECT line_id, name, features FROM cars"
 SAMPLE_VECTORS_SQL = "WITH" + _SQL_SAMPLES + "SELECT line_id, split, features, label FROM samples"
+MALFORMED_CAR_LINES_SQL = (
+    "WITH" + _SQL_CARS + "SELECT line_id, line FROM car_lines WHERE line_id NOT IN (SELECT line_id FROM cars)"
+)
+MALFORMED_SAMPLE_LINES_SQL = (
+    "WITH" + _SQL_SAMPLES
+    + "SELECT line_id, split, line FROM sample_lines WHERE line_id NOT IN (SELECT line_id FROM samples)"
+)

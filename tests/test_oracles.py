@@ -36,9 +36,11 @@ QUERIES = {
     "league_positions": (links.league_positions, links.LEAGUE_POSITIONS_SQL),
     "top_league_pages": (links.top_league_pages, links.TOP_LEAGUE_PAGES_SQL),
     "friend_edges": (graphs.friend_edges, graphs.FRIEND_EDGES_SQL),
+    "malformed_friend_lines": (graphs.malformed_friend_lines, graphs.MALFORMED_FRIEND_LINES_SQL),
     "connected_components": (graphs.connected_components, graphs.CONNECTED_COMPONENTS_SQL),
     "component_sizes": (graphs.component_sizes, graphs.COMPONENT_SIZES_SQL),
     "road_edges": (graphs.road_edges, graphs.ROAD_EDGES_SQL),
+    "malformed_road_lines": (graphs.malformed_road_lines, graphs.MALFORMED_ROAD_LINES_SQL),
     "shortest_weighted_paths": (graphs.shortest_weighted_paths, graphs.SHORTEST_WEIGHTED_PATHS_SQL),
     "shortest_hops": (graphs.shortest_hops, graphs.SHORTEST_HOPS_SQL),
     "shortest_vertex_cost": (graphs.shortest_vertex_cost, graphs.SHORTEST_VERTEX_COST_SQL),
@@ -53,6 +55,8 @@ QUERIES = {
     "profile_table": (cells.profile_table, cells.PROFILE_TABLE_SQL),
     "car_vectors": (vectors.car_vectors, vectors.CAR_VECTORS_SQL),
     "sample_vectors": (vectors.sample_vectors, vectors.SAMPLE_VECTORS_SQL),
+    "malformed_car_lines": (vectors.malformed_car_lines, vectors.MALFORMED_CAR_LINES_SQL),
+    "malformed_sample_lines": (vectors.malformed_sample_lines, vectors.MALFORMED_SAMPLE_LINES_SQL),
     "stream_seeded_draws": (streams.stream_seeded_draws, streams.STREAM_SEEDED_DRAWS_SQL),
     "stream_sampled_word_counts": (streams.stream_sampled_word_counts, streams.STREAM_SAMPLED_WORD_COUNTS_SQL),
 }
@@ -60,7 +64,8 @@ QUERIES = {
 AT_SCALE = [
     "title_word_counts", "top_titles", "sampled_top_words", "link_edges", "popularity_league",
     "league_positions", "connected_components", "shortest_weighted_paths", "shortest_hops",
-    "sentence_word_counts", "cell_scan_columns",
+    "sentence_word_counts", "cell_scan_columns", "malformed_friend_lines", "malformed_road_lines",
+    "malformed_car_lines", "malformed_sample_lines",
 ]
 
 
