@@ -7,9 +7,9 @@ in-degree does not make a hot reducer), and merges the candidates into the
 vertex state in one join that also flags what changed. Only the number of
 changed vertices reaches the driver.
 
-The state of each round is persisted, and every few rounds it is written to
-the shared checkpoint folder, which cuts the lineage: a lost executor costs
-at most those few rounds of recomputation. A round limit raises instead of
+The state of each round is cached, counted and then copied to the shared
+checkpoint folder, which cuts the lineage: a lost executor costs at most one
+round of recomputation. A round limit raises instead of
 returning a partial answer.
 
 When the frontier is small (its size is the count already taken) it is
@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 from sparktally.session import BROADCAST_ROW_LIMIT, checkpointed, shuffle_partitions
 
 DEFAULT_MAX_ROUNDS = 1000
-# Rounds between reliable checkpoints of the vertex state.
-CHECKPOINT_EVERY = 4
+# Rounds between reliable checkpoints of the vertex state. Each round reads
+# the previous state several times, so an uncut plan grows geometrically;
+# copying the cached state out every round keeps plans flat and costs one
+# write of the vertex table.
+CHECKPOINT_EVERY = 1
 
 
 class NoConvergenceError(RuntimeError):
@@ -40,14 +43,22 @@ class _State:
 
     def __init__(self, df: DataFrame):
         self.rounds = 0
-        self.df = self._keep(df, cut=True)
-        self.changed = self.df.where("changed").count()
+        self.df, self.changed = self._keep(df, cut=True)
 
     @staticmethod
-    def _keep(df: DataFrame, cut: bool) -> DataFrame:
+    def _keep(df: DataFrame, cut: bool) -> tuple[DataFrame, int]:
+        """Cache ``df``, count its changed rows and, when ``cut``, checkpoint it.
+
+        The count fills the cache, so the checkpoint only copies cached rows
+        to the shared folder instead of evaluating the round again.
+        """
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = kept.where("changed").count()
         if cut:
-            return checkpointed(df)
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+            out = checkpointed(kept)
+            kept.unpersist()
+            kept = out
+        return kept, changed
 
     def frontier(self) -> DataFrame:
         return self.df.where("changed").select("id", "value")
@@ -57,8 +68,7 @@ class _State:
         if self.rounds > max_rounds:
             raise NoConvergenceError(f"{what} did not settle within {max_rounds} rounds")
         old = self.df
-        self.df = self._keep(merged, cut=self.rounds % CHECKPOINT_EVERY == 0)
-        self.changed = self.df.where("changed").count()
+        self.df, self.changed = self._keep(merged, cut=self.rounds % CHECKPOINT_EVERY == 0)
         old.unpersist()
 
 
@@ -80,34 +90,76 @@ def vertices(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
     """``id, component``: the smallest id reachable ignoring edge direction.
 
-    Edges are made symmetric (so a missing reverse edge does not matter),
-    deduplicated and stripped of self-loops. Round zero starts every vertex
-    at ``least(id, smallest neighbour)``; later rounds push changed labels.
+    One pass over ``edges`` builds the symmetric adjacency, hash-partitioned
+    by vertex and deduplicated there (self-loops and lone vertices keep a row
+    with NULL ``dst``, so every vertex is present). Round zero starts every
+    vertex at ``least(id, smallest neighbour)``; later rounds push changed
+    labels and jump pointers.
     """
     parts = shuffle_partitions(edges.sparkSession)
-    links = edges.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    sym = checkpointed(both.distinct().repartition(parts, "src"))
-    first = sym.groupBy("src").agg(F.min("dst").alias("m"))
+    other = F.when(F.col("dst") != F.col("src"), F.col("dst"))
+    pairs = edges.select("src", other.alias("dst")).select(
+        F.explode(
+            F.array(
+                F.struct("src", "dst"),
+                F.struct(F.coalesce("dst", "src").alias("src"), F.when(F.col("dst").isNotNull(), F.col("src")).alias("dst")),
+            )
+        ).alias("pair")
+    ).select("pair.src", "pair.dst")
+    adjacency = checkpointed(pairs.repartition(parts, "src").distinct())
+    sym = adjacency.where(F.col("dst").isNotNull())
     start = (
-        vertices(edges)
-        .join(first, F.col("id") == F.col("src"), "left")
-        .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("value"))
+        adjacency.groupBy("src")
+        .agg(F.min("dst").alias("m"))
+        .select(F.col("src").alias("id"), F.least(F.col("src"), F.coalesce(F.col("m"), F.col("src"))).alias("value"))
         .withColumn("changed", F.col("value") < F.col("id"))
-        .repartition(parts, "id")
     )
     state = _State(start)
     while state.changed > 0:
         offers = _offers(state, sym, F.col("value"))
-        merged = state.df.join(offers, "id", "left").select(
+        pushed = state.df.join(_hook(offers, state.df), "id", "left").select(
             "id",
+            F.col("value").alias("before"),
             F.least("value", F.coalesce("offer", "value")).alias("value"),
-            F.coalesce(F.col("offer") < F.col("value"), F.lit(False)).alias("changed"),
         )
-        state.advance(merged, max_rounds, "components")
+        state.advance(_jump(pushed, state.df), max_rounds, "components")
     return state.df.select("id", F.col("value").alias("component"))
 
 
+def _hook(offers: DataFrame, labels: DataFrame) -> DataFrame:
+    """Offers plus the same offers sent on to the receiver's current label.
+
+    A vertex offered a smaller label hands it to the vertex it points to as
+    well, so the whole tree under that vertex can jump to it next round.
+    Without this a label that points away from the smallest id (towards a
+    local minimum) would only move one hop per round. Only the offers, a
+    frontier-sized table, are joined to the labels.
+    """
+    received = offers.join(labels.select("id", "value"), "id")
+    hooked = received.where(F.col("offer") < F.col("value")).select(F.col("value").alias("id"), "offer")
+    both = offers.unionByName(hooked)
+    return both.groupBy("id").agg(F.min("offer").alias("offer"))
+
+
+def _jump(pushed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Let every vertex also take its label's own label (pointer jumping).
+
+    A label is always a vertex of the same component, so its label is too;
+    adopting the smaller of the two keeps the answer and roughly halves the
+    remaining distance to the component's smallest id each round, so the
+    rounds grow with the log of the graph's width instead of the width.
+    Roots (labelled by themselves) offer nothing and are left out of the
+    lookup. The join is many-to-one on the label, where adaptive execution
+    splits a label shared by a large component.
+    """
+    parents = labels.where(F.col("value") < F.col("id")).select(
+        F.col("id").alias("parent"), F.col("value").alias("grand")
+    )
+    jumped = pushed.join(parents, pushed["value"] == parents["parent"], "left")
+    value = F.least(F.col("value"), F.coalesce(F.col("grand"), F.col("value")))
+    return jumped.select("id", value.alias("value"), (value < F.col("before")).alias("changed"))
+
+
 def component_sizes(components: DataFrame) -> DataFrame:
     return components.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
 
@@ -122,17 +174,19 @@ def shortest_paths(
     """``id, dist``: least total weight of a directed path from ``source``.
 
     ``weight`` is evaluated per edge (default 1, so ``dist`` counts hops).
-    Parallel edges collapse to their lightest copy first. Unreachable
-    vertices, and every vertex when ``source`` is not a vertex, get NULL.
-    Negative weights are rejected.
+    Parallel edges collapse to their lightest copy first, in the one pass
+    over ``edges`` that also keeps the lone vertices (NULL ``dst``), so the
+    weight check, the vertex list and the rounds all read that table.
+    Unreachable vertices, and every vertex when ``source`` is not a vertex,
+    get NULL. Negative weights are rejected.
     """
     parts = shuffle_partitions(edges.sparkSession)
-    w = (weight if weight is not None else F.lit(1)).cast(dist_type)
-    weighted = edges.where(F.col("dst").isNotNull()).select("src", "dst", w.alias("w"))
-    if weighted.where(F.col("w") < 0).limit(1).count():
+    w = F.when(F.col("dst").isNotNull(), (weight if weight is not None else F.lit(1)).cast(dist_type))
+    table = checkpointed(edges.select("src", "dst", w.alias("w")).groupBy("src", "dst").agg(F.min("w").alias("w")))
+    if table.where(F.col("w") < 0).limit(1).count():
         raise ValueError("shortest paths need non-negative edge weights")
-    graph = checkpointed(weighted.groupBy("src", "dst").agg(F.min("w").alias("w")))
-    verts = vertices(edges)
+    graph = table.where(F.col("dst").isNotNull())
+    verts = vertices(table)
     start = verts.where(F.col("id") == F.lit(source)).select(
         "id", F.lit(0).cast(dist_type).alias("value"), F.lit(True).alias("changed")
     )

@@ -140,6 +140,52 @@ def test_components_and_hops(link_graph):
     assert hops == {1: 0, 2: 1, 9: 1, 10: 1, 3: None, 4: None, 5: None}
 
 
+def _union_find_components(pairs: list[tuple[int, int | None]]) -> dict[int, int]:
+    parent: dict[int, int] = {}
+
+    def find(v: int) -> int:
+        while parent[v] != v:
+            parent[v] = parent[parent[v]]
+            v = parent[v]
+        return v
+
+    for src, dst in pairs:
+        for v in (src, dst):
+            if v is not None:
+                parent.setdefault(v, v)
+        if dst is not None:
+            a, b = find(src), find(dst)
+            parent[max(a, b)] = min(a, b)
+    return {v: find(v) for v in parent}
+
+
+def test_components_of_a_long_chain_match_union_find(spark, monkeypatch):
+    import random
+
+    rng = random.Random(7)
+    # A 600-vertex chain numbered so the smallest id sits in the middle, edges
+    # in both directions, plus repeats, self-loops, a lone vertex and a second
+    # component joined at random.
+    order = list(range(1000, 1300)) + [3] + list(range(2000, 2300))
+    pairs: list[tuple[int, int | None]] = []
+    for a, b in zip(order, order[1:]):
+        pairs.append((a, b) if rng.random() < 0.5 else (b, a))
+    pairs += [pairs[5], pairs[5], (1100, 1100), (77, None), (500, 501), (502, 500), (501, 501)]
+    rng.shuffle(pairs)
+    rounds = []
+    advance = G._State.advance
+
+    def counted(self, merged, max_rounds, what):
+        advance(self, merged, max_rounds, what)
+        rounds.append(self.rounds)
+
+    monkeypatch.setattr(G._State, "advance", counted)
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    got = _as_dict(G.connected_components(edges), "id", "component")
+    assert got == _union_find_components(pairs)
+    assert len(rounds) < 40
+
+
 def test_missing_source_leaves_everything_unreachable(link_graph):
     assert {r.dist for r in G.shortest_paths(link_graph, 77).collect()} == {None}
 
