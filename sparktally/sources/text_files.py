@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.functions.ids import parse_id
+from sparktally.session import broadcast_if_small, checkpointed
 
 LINE_SEP = "\n"
 _LOCAL_BITS = 33
@@ -73,7 +74,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     large files into blocks read by different tasks; each line's place in its
     block comes from ``monotonically_increasing_id`` (consecutive within a
     task), and a small per-block table of line counts supplies each block's
-    offset within its file. Nothing but that table is aggregated.
+    offset within its file. Nothing but that table is aggregated. It is
+    checkpointed (one row per file block) and broadcast when its size check
+    allows, so the lines are numbered where they were read instead of being
+    shuffled to one task per file.
     """
     raw = spark.read.option("lineSep", LINE_SEP).text(folder)
     tagged = raw.select(
@@ -86,10 +90,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     by_file = Window.partitionBy("file_name").orderBy("block_start")
-    offsets = blocks.select(
-        "file_name", "block_start", "_first",
-        (F.sum("_n").over(by_file) - F.col("_n")).alias("_offset"),
+    offsets = checkpointed(
+        blocks.select(
+            "file_name", "block_start", "_first",
+            (F.sum("_n").over(by_file) - F.col("_n")).alias("_offset"),
+        )
     )
-    joined = tagged.join(offsets, ["file_name", "block_start"])
+    joined = tagged.join(broadcast_if_small(offsets), ["file_name", "block_start"])
     line_no = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
     return joined.select("file_name", line_no.cast("int").alias("line_no"), "line")
