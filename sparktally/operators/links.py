@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparktally.operators.sampling import number_rows
 from sparktally.operators.text import top_n
-from sparktally.session import broadcast_if_small
+from sparktally.session import broadcast_if_small, checkpointed
 
 
 def links_only(edges: DataFrame) -> DataFrame:
@@ -29,11 +29,30 @@ def in_degree(edges: DataFrame) -> DataFrame:
     )
 
 
+def _roles(edges: DataFrame) -> DataFrame:
+    """``page, target``: one row per edge end from a single scan of ``edges``.
+
+    Each edge row gives its head (``target`` 0) and, when it has one, its
+    target (``target`` 1), so callers that need both roles read the edge
+    table once instead of once per role.
+    """
+    ends = F.array(
+        F.struct(F.col("src").alias("page"), F.lit(0).alias("target")),
+        F.struct(F.col("dst").alias("page"), F.lit(1).alias("target")),
+    )
+    return edges.select(F.explode(ends).alias("e")).select("e.page", "e.target").where(F.col("page").isNotNull())
+
+
 def orphans(edges: DataFrame) -> DataFrame:
-    """Pages that head a line but are never a link target."""
-    heads = edges.select(F.col("src").alias("page")).distinct()
-    targets = links_only(edges).select(F.col("dst").alias("page")).distinct()
-    return heads.join(targets, "page", "left_anti")
+    """Pages that head a line but are never a link target.
+
+    One grouped aggregate over both roles of every page, combined map-side,
+    so a page heading a third of all lines costs one partial row per task.
+    """
+    roles = _roles(edges).groupBy("page").agg(
+        F.min("target").alias("first"), F.max("target").alias("last")
+    )
+    return roles.where((F.col("first") == 0) & (F.col("last") == 0)).select("page")
 
 
 def page_text_order(page: str = "page"):
@@ -59,10 +78,8 @@ def league_links(edges: DataFrame, league: DataFrame) -> DataFrame:
 
 def league_in_degree(edges: DataFrame, league: DataFrame) -> DataFrame:
     """Inbound links of league pages seen in the graph; 0 for members only heading lines."""
-    heads = edges.select(F.col("src").alias("page"), F.lit(0).alias("one"))
-    targets = links_only(edges).select(F.col("dst").alias("page"), F.lit(1).alias("one"))
-    members = in_league(heads.unionByName(targets), "page", league)
-    return members.groupBy("page").agg(F.sum("one").cast("bigint").alias("cnt"))
+    members = in_league(_roles(edges), "page", league)
+    return members.groupBy("page").agg(F.sum("target").cast("bigint").alias("cnt"))
 
 
 def rank_below(counts: DataFrame) -> DataFrame:
@@ -71,7 +88,10 @@ def rank_below(counts: DataFrame) -> DataFrame:
     Ties share a rank and leave gaps. Rather than sorting every page in one
     task, pages are counted per distinct ``cnt``; a running sum over that
     much smaller table gives each count's rank, joined back by ``cnt``.
+    ``counts`` is read twice, so it is checkpointed first rather than
+    computed twice from its source.
     """
+    counts = checkpointed(counts.select("page", "cnt"))
     per_count = counts.groupBy("cnt").agg(F.count(F.lit(1)).alias("n"))
     below = per_count.select(
         "cnt",
