@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from sparktally.plans import cells, graphs, links, sentences, titles, vectors
@@ -46,3 +48,18 @@ def test_stop_list_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in _plan(titles.title_word_counts(spark, sf001)) or "BroadcastExchange" in _plan(
         titles.title_word_counts(spark, sf001)
     )
+
+
+ONE_SCAN = [
+    titles.title_word_counts, titles.top_title_statistics, links.page_in_degree, links.orphan_pages,
+    links.league_in_degree, links.top_league_pages, links.league_links, graphs.friend_edges,
+    sentences.sentence_word_counts, cells.cell_current_values, cells.cell_scan_columns,
+]
+
+
+@pytest.mark.parametrize("fn", ONE_SCAN, ids=lambda f: f.__name__)
+def test_main_table_is_read_once(spark, sf001, fn):
+    plan = _plan(fn(spark, sf001))
+    locations = re.findall(r"Location: InMemoryFileIndex[^\[]*\[([^\]]*)\]", plan)
+    main = [loc for loc in locations if not loc.rstrip("/").endswith("side_lists.parquet")]
+    assert len(main) == 1, main
