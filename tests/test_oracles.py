@@ -1,4 +1,4 @@
-"""Every query with reference SQL must return exactly the SQL's rows.
+"""Every query that has a SQL statement of its result must return exactly the SQL's rows.
 
 The dirty tables (nulls, repeats, malformed lines) run every query; the
 0.01 scale runs a representative subset.
