@@ -40,11 +40,12 @@ def number_rows(
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
+    # One row per partition: small by construction, so always broadcast. It
+    # is checkpointed too, so reading the numbers again (as a stream does on
+    # every trigger) does not recount the whole table.
+    offsets = checkpointed(
+        sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
     )
-    # One row per partition: small by construction, so always broadcast.
     numbered = tagged.join(F.broadcast(offsets), "_part")
     return numbered.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(out))
 
