@@ -86,3 +86,29 @@ def test_prediction_lines_read_back_exactly(spark, sf01):
         values = tuple(float(x) for x in m.group(2).split(","))
         assert values in feats
         assert all("." in x or "E" in x for x in m.group(2).split(","))
+
+
+def test_forest_generalises_to_held_out_lines(spark, sf01):
+    labelled = vectors.sample_vectors(spark, sf01).where("split = 'train'")
+    held = F.pmod(F.xxhash64("line_id"), F.lit(5)) == 0
+    fit = ml.fit_forest(
+        labelled.where(~held), vectors.FOREST_TREES, vectors.FOREST_DEPTH, vectors.FOREST_BINS, vectors.FOREST_SEED
+    )
+    scored = ml.predict_majority(fit, labelled.where(held))
+    total = scored.count()
+    right = scored.where(F.col("prediction") == F.col("label")).count()
+    assert total > 0 and right / total >= 0.8
+
+
+def test_majority_vote_matches_the_trees(spark, sf01):
+    _, fit = vectors._fit_forest(spark, sf01)
+    test = vectors.sample_vectors(spark, sf01).where("split = 'test'")
+    voted = {r.line_id: r.prediction for r in ml.predict_majority(fit, test).collect()}
+    scored = test.withColumn("v", ml.as_vector("features", fit.model.numFeatures))
+    votes: dict[int, list[float]] = {}
+    for tree in fit.model.trees:
+        tree = tree.copy().setFeaturesCol("v").setPredictionCol("p").setRawPredictionCol("r").setProbabilityCol("q")
+        for r in tree.transform(scored).select("line_id", "p").collect():
+            votes.setdefault(r.line_id, []).append(r.p)
+    expected = {k: 1.0 if sum(v) * 2 > len(v) else 0.0 for k, v in votes.items()}
+    assert voted == expected
