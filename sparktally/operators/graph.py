@@ -186,21 +186,35 @@ def shortest_paths(
     if table.where(F.col("w") < 0).limit(1).count():
         raise ValueError("shortest paths need non-negative edge weights")
     graph = table.where(F.col("dst").isNotNull())
-    verts = vertices(table)
-    start = verts.where(F.col("id") == F.lit(source)).select(
-        "id", F.lit(0).cast(dist_type).alias("value"), F.lit(True).alias("changed")
+    # Every vertex is in the state from the start (NULL: not reached yet), so
+    # a round merges its offers with a left join. Offers hold one row per
+    # target, so they are never more than the vertices; when even that bound
+    # is too large to broadcast they are counted each round. Small offers are
+    # broadcast, leaving the vertex state where it is instead of shuffling it
+    # every round.
+    start = vertices(table).select(
+        "id",
+        F.when(F.col("id") == F.lit(source), F.lit(0).cast(dist_type)).alias("value"),
+        (F.col("id") == F.lit(source)).alias("changed"),
     )
     state = _State(start.repartition(parts, "id"))
+    few_vertices = state.df.count() <= BROADCAST_ROW_LIMIT
     while state.changed > 0:
         offers = _offers(state, graph, F.col("value") + F.col("w"))
-        merged = state.df.join(offers, "id", "full").select(
+        if not few_vertices:
+            offers = offers.persist(StorageLevel.MEMORY_AND_DISK)
+        small = few_vertices or offers.count() <= BROADCAST_ROW_LIMIT
+        side = F.broadcast(offers) if small else offers
+        merged = state.df.join(side, "id", "left").select(
             "id",
             F.least("value", "offer").alias("value"),
-            F.coalesce(F.col("offer") < F.col("value"), F.col("value").isNull()).alias("changed"),
+            F.coalesce(F.col("offer") < F.col("value"), F.col("value").isNull() & F.col("offer").isNotNull()).alias(
+                "changed"
+            ),
         )
         state.advance(merged, max_rounds, "shortest paths")
-    dist = state.df.select("id", F.col("value").cast(dist_type).alias("dist"))
-    return verts.join(dist, "id", "left")
+        offers.unpersist()
+    return state.df.select("id", F.col("value").cast(dist_type).alias("dist"))
 
 
 def distance_histogram(dist: DataFrame) -> DataFrame:

@@ -271,3 +271,41 @@ def test_nearest_centroid_ties_go_to_lower_cluster(spark):
     df = spark.createDataFrame([([1.0],)], "features array<double>")
     got = df.select(ml.nearest_centroid(F.col("features"), [[2.0], [0.0]]).alias("c")).collect()
     assert got[0].c == 0
+
+
+def _dijkstra(pairs: list[tuple[int, int, float]], source: int) -> dict[int, float | None]:
+    import heapq
+
+    adj: dict[int, list[tuple[int, float]]] = {}
+    verts = set()
+    for a, b, w in pairs:
+        adj.setdefault(a, []).append((b, w))
+        verts |= {a, b}
+    dist: dict[int, float] = {}
+    heap = [(0.0, source)] if source in verts else []
+    while heap:
+        d, v = heapq.heappop(heap)
+        if v in dist:
+            continue
+        dist[v] = d
+        for u, w in adj.get(v, []):
+            if u not in dist:
+                heapq.heappush(heap, (d + w, u))
+    return {v: dist.get(v) for v in verts}
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 3])
+def test_shortest_paths_match_dijkstra_with_and_without_broadcast(spark, monkeypatch, limit):
+    import random
+
+    rng = random.Random(11)
+    # A random directed graph with repeated edges, zero weights and self-loops.
+    pairs = [(rng.randrange(40), rng.randrange(40), float(rng.choice([0, 1, 2, 5, 0.5]))) for _ in range(160)]
+    pairs += [pairs[0], (3, 3, 1.0)]
+    monkeypatch.setattr(G, "BROADCAST_ROW_LIMIT", limit)
+    edges = spark.createDataFrame(pairs, "src long, dst long, weight double")
+    got = _as_dict(G.shortest_paths(edges, 0, F.col("weight"), dist_type="double"), "id", "dist")
+    want = _dijkstra(pairs, 0)
+    assert got.keys() == want.keys()
+    for v, d in want.items():
+        assert (got[v] is None and d is None) or abs(got[v] - d) < 1e-9
