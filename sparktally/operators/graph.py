@@ -115,17 +115,37 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
         .withColumn("changed", F.col("value") < F.col("id"))
     )
     state = _State(start)
+    few_vertices = state.df.count() <= BROADCAST_ROW_LIMIT
     while state.changed > 0:
-        offers = _offers(state, sym, F.col("value"))
-        pushed = state.df.join(_hook(offers, state.df), "id", "left").select(
+        side, cached = _small_side(_hook(_offers(state, sym, F.col("value")), state.df), few_vertices)
+        pushed = state.df.join(side, "id", "left").select(
             "id",
             F.col("value").alias("before"),
             F.least("value", F.coalesce("offer", "value")).alias("value"),
         )
         state.advance(_jump(pushed, state.df), max_rounds, "components")
+        _release(cached)
     return state.df.select("id", F.col("value").alias("component"))
 
 
+def _small_side(offers: DataFrame, few_vertices: bool) -> tuple[DataFrame, DataFrame | None]:
+    """``offers`` hinted for broadcast when it is provably small, and its cache.
+
+    Offers hold one row per vertex at most, so with few vertices they are
+    small without counting; otherwise they are cached and counted, and the
+    caller releases the cache once the round is kept.
+    """
+    if few_vertices:
+        return F.broadcast(offers), None
+    kept = offers.persist(StorageLevel.MEMORY_AND_DISK)
+    return (F.broadcast(kept) if kept.count() <= BROADCAST_ROW_LIMIT else kept), kept
+
+
+def _release(cached: DataFrame | None) -> None:
+    if cached is not None:
+        cached.unpersist()
+
+
 def _hook(offers: DataFrame, labels: DataFrame) -> DataFrame:
     """Offers plus the same offers sent on to the receiver's current label.
 
@@ -200,11 +220,7 @@ def shortest_paths(
     state = _State(start.repartition(parts, "id"))
     few_vertices = state.df.count() <= BROADCAST_ROW_LIMIT
     while state.changed > 0:
-        offers = _offers(state, graph, F.col("value") + F.col("w"))
-        if not few_vertices:
-            offers = offers.persist(StorageLevel.MEMORY_AND_DISK)
-        small = few_vertices or offers.count() <= BROADCAST_ROW_LIMIT
-        side = F.broadcast(offers) if small else offers
+        side, cached = _small_side(_offers(state, graph, F.col("value") + F.col("w")), few_vertices)
         merged = state.df.join(side, "id", "left").select(
             "id",
             F.least("value", "offer").alias("value"),
@@ -213,7 +229,7 @@ def shortest_paths(
             ),
         )
         state.advance(merged, max_rounds, "shortest paths")
-        offers.unpersist()
+        _release(cached)
     return state.df.select("id", F.col("value").cast(dist_type).alias("dist"))
 
 

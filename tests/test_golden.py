@@ -309,3 +309,14 @@ def test_shortest_paths_match_dijkstra_with_and_without_broadcast(spark, monkeyp
     assert got.keys() == want.keys()
     for v, d in want.items():
         assert (got[v] is None and d is None) or abs(got[v] - d) < 1e-9
+
+
+def test_components_match_union_find_when_offers_are_shuffled(spark, monkeypatch):
+    import random
+
+    rng = random.Random(5)
+    pairs: list[tuple[int, int | None]] = [(rng.randrange(60), rng.randrange(60)) for _ in range(50)]
+    pairs += [(70, None), (71, 71)]
+    monkeypatch.setattr(G, "BROADCAST_ROW_LIMIT", 3)
+    got = _as_dict(G.connected_components(spark.createDataFrame(pairs, "src long, dst long")), "id", "component")
+    assert got == _union_find_components([(a, None if b == a else b) for a, b in pairs])
