@@ -16,8 +16,10 @@ links. The join is exact and runs in four steps.
    boundary is the size up to which subsets cost less than scanning.
 3. *Stars.* In every list each document is compared with one pivot only, so a
    group of thousands of near copies falls together in linear work.
-4. *Rest.* Pairs of a list that are still in different groups are all compared.
-   That makes the result exact without expanding groups into pairs.
+4. *Rest.* Pairs of a list that are still in different groups are all compared,
+   which makes the result exact. Every set carries a short parity sketch from
+   which the least possible difference of two sets follows, so the join itself
+   turns away almost all pairs that do not link, before they become rows.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.llm import tables
@@ -40,9 +42,10 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 #: No set above this size is ever light: subsets grow exponentially.
 LARGEST_LIGHT = 12
-#: Pairs left per list entry up to which all of them are compared at once.
-REST_PER_ENTRY = 4
-MAX_STARS = 20
+#: Each star must leave at most this share of the open pairs, else all are compared.
+STAR_GAIN = 0.5
+SKETCH_LONGS = 8
+SKETCH = [f"s{k}" for k in range(SKETCH_LONGS)]
 
 _DOC_BITS = np.uint64(16)
 _MANY = np.uint32(0xFFFFFFFF)
@@ -194,6 +197,23 @@ def set_facts(documents: DataFrame) -> DataFrame:
     return counted.groupBy("run").applyInArrow(_gather, "doc_id bigint, n_shingles bigint, digest bigint, shared bigint")
 
 
+def _sketches(texts: int, doc: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Per text, the parity of its keys in each of ``64 * SKETCH_LONGS`` cells.
+
+    Cells in which two sketches differ are never more than the keys in which
+    the two sets differ.
+    """
+    cells = 64 * SKETCH_LONGS
+    cell = (mix(keys) % np.uint64(cells)).astype(np.int64)
+    out = []
+    for low in range(0, texts, 1024):
+        a, b = np.searchsorted(doc, [low, low + 1024])
+        n = min(1024, texts - low)
+        odd = np.bincount((doc[a:b] - low) * cells + cell[a:b], minlength=n * cells) & 1
+        out.append(np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(n, SKETCH_LONGS))
+    return np.concatenate(out)
+
+
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, words in text_words(batch.column(0), lower=True):
@@ -201,7 +221,10 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size, digest = _per_text(words.texts, doc, keys)
             offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, pa.array(keys.astype(np.int64)))
-            yield pa.record_batch({"node": pa.array(digest), "n": pa.array(size.astype(np.int64)), "keys": lists})
+            sketch = np.ascontiguousarray(_sketches(words.texts, doc, keys).T)
+            yield pa.record_batch({
+                "node": pa.array(digest), "n": pa.array(size.astype(np.int64)), "keys": lists, **dict(zip(SKETCH, map(pa.array, sketch), strict=True)),
+            })
 
 
 def least_overlap(n: int, percent: int = THRESHOLD_PERCENT) -> int:
@@ -274,45 +297,48 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _sized(percent: int, a: str = "n", b: str = "m"):
-    return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
+def _may_link(percent: int) -> Column:
+    """Whether sizes ``n, m`` and the sketches of two sets leave room for a link."""
+    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other.{c}"))) for c in SKETCH), F.lit(0))
+    n, m = F.col("n"), F.col("other.n")
+    sized = (n * 100 >= m * percent) & (m * 100 >= n * percent)
+    return sized & (differ * (100 + percent) <= (n + m) * (100 - percent))
 
 
 def linked_groups(sets: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """``node, grp``: the smallest node reachable by links from each linked node.
 
-    ``sets`` holds ``node, n, keys``, one row per distinct set of ``n`` keys.
+    ``sets`` holds ``node, n, keys`` and the sketch, one row per distinct set.
     Nodes without a link have no row.
     """
-    spark = sets.sparkSession
     lists = _lists(sets, percent)
-    lists = checkpointed(lists.join(lists.groupBy("key").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("key"), "key"))
-    entries = lists.count()
-    edges: DataFrame | None = None
-    groups = spark.createDataFrame([], "node bigint, grp bigint")
-    for star in range(MAX_STARS + 1):
-        tagged = lists.join(groups, "node", "left").withColumn("grp", F.coalesce("grp", "node")) if edges else lists.withColumn("grp", F.col("node"))
-        per_group = tagged.groupBy("key", "grp").agg(F.count(F.lit(1)).alias("c"))
-        mixed = per_group.groupBy("key").agg(F.sum("c").alias("c"), F.sum(F.col("c") * F.col("c")).alias("cc"), F.count(F.lit(1)).alias("g")).where("g > 1")
-        tagged = checkpointed(tagged.join(mixed.select("key", ((F.col("c") * F.col("c") - F.col("cc")) / 2).alias("open")), "key"))
-        left = tagged.groupBy("key").agg(F.first("open").alias("open")).agg(F.sum("open")).first()[0] or 0
+    lists = lists.join(lists.groupBy("key").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("key"), "key")
+    lists = checkpointed(lists.join(sets.select("node", *SKETCH), "node"))
+    edges = groups = None
+    before, rest = float("inf"), False
+    while not rest:
+        grp = F.coalesce("grp", "node") if groups else F.col("node")
+        tagged = (lists.join(groups, "node", "left") if groups else lists).withColumn("grp", grp)
+        sizes = tagged.groupBy("key", "grp").agg(F.count(F.lit(1)).alias("c"))
+        c, cc = F.sum("c"), F.sum(F.col("c") * F.col("c"))
+        mixed = checkpointed(sizes.groupBy("key").agg(((c * c - cc) / 2).alias("open")).where("open > 0"))
+        left = mixed.agg(F.sum("open")).first()[0]
         if not left:
             break
-        last = star == MAX_STARS or left <= REST_PER_ENTRY * entries
-        if last:
-            other = tagged.select("key", F.col("node").alias("b"), F.col("n").alias("m"), F.col("grp").alias("h"))
-            pairs = tagged.select("key", F.col("node").alias("a"), "n", "grp").join(other, "key").where((F.col("a") < F.col("b")))
+        rest, before = left > STAR_GAIN * before, left
+        tagged = checkpointed(tagged.join(mixed.select("key"), "key"))
+        other = F.struct("n", "grp", *SKETCH, "node")
+        if rest:
+            others = tagged.select("key", other.alias("other"))
+            once = F.col("node") < F.col("other.node")
         else:
-            order = F.struct(F.xxhash64("node", F.lit(star)).alias("o"), F.col("node").alias("b"), F.col("n").alias("m"), F.col("grp").alias("h"))
-            pivots = tagged.groupBy("key").agg(F.min(order).alias("p")).select("key", "p.b", "p.m", "p.h")
-            pairs = tagged.select("key", F.col("node").alias("a"), "n", "grp").join(pivots, "key")
-        pairs = pairs.where((F.col("grp") != F.col("h")) & _sized(percent)).select("a", "b").distinct()
-        found = _links(pairs, sets, percent)
+            others = tagged.groupBy("key").agg(F.min_by(other, F.xxhash64("node", F.lit(left))).alias("other"))
+            once = F.col("node") != F.col("other.node")
+        pairs = tagged.join(others, "key").where(once & (F.col("grp") != F.col("other.grp")) & _may_link(percent))
+        found = _links(pairs.select(F.col("node").alias("a"), F.col("other.node").alias("b")).distinct(), sets, percent)
         edges = checkpointed(edges.unionByName(found) if edges else found)
         groups = checkpointed(connected_components(edges).select(F.col("id").alias("node"), F.col("component").alias("grp")))
-        if last:
-            break
-    return groups
+    return groups if groups else sets.select("node", F.col("node").alias("grp")).limit(0)
 
 
 def near_duplicates(documents: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -329,7 +355,8 @@ def near_duplicates(documents: DataFrame, percent: int = THRESHOLD_PERCENT) -> D
     copies = named.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("shared").alias("shared"), F.max("n_shingles").alias("n"))
     hopeful = copies.where(F.col("shared") * 100 >= F.col("n") * percent).select(F.col("first_id").alias("doc_id"), F.col("digest").alias("node"))
     texts = documents.select("doc_id", "text").join(hopeful.select("doc_id").distinct(), "doc_id").select("text")
-    sets = texts.mapInArrow(_full_sets, "node bigint, n bigint, keys array<bigint>")
+    columns = ", ".join(f"{c} bigint" for c in SKETCH)
+    sets = texts.mapInArrow(_full_sets, f"node bigint, n bigint, keys array<bigint>, {columns}")
     sets = checkpointed(sets.join(hopeful.select("node"), "node", "left_semi").dropDuplicates(["node"]))
     groups = linked_groups(sets, percent)
     classes = copies.join(groups, copies["digest"] == groups["node"], "left").select(
