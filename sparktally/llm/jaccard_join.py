@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from sparktally.llm import tables
 from sparktally.llm.words import Words, mix, text_words, windows
 from sparktally.operators.graph import connected_components
-from sparktally.session import checkpointed, shuffle_partitions
+from sparktally.session import broadcast_if_small, checkpointed, shuffle_partitions
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
@@ -354,7 +354,9 @@ def near_duplicates(documents: DataFrame, percent: int = THRESHOLD_PERCENT) -> D
     named = facts.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = named.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("shared").alias("shared"), F.max("n_shingles").alias("n"))
     hopeful = copies.where(F.col("shared") * 100 >= F.col("n") * percent).select(F.col("first_id").alias("doc_id"), F.col("digest").alias("node"))
-    texts = documents.select("doc_id", "text").join(hopeful.select("doc_id").distinct(), "doc_id").select("text")
+    # Few ids are sent to the texts; only many make the texts move.
+    wanted = broadcast_if_small(hopeful.select("doc_id").distinct())
+    texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("text")
     columns = ", ".join(f"{c} bigint" for c in SKETCH)
     sets = texts.mapInArrow(_full_sets, f"node bigint, n bigint, keys array<bigint>, {columns}")
     sets = checkpointed(sets.join(hopeful.select("node"), "node", "left_semi").dropDuplicates(["node"]))
@@ -370,6 +372,13 @@ def near_duplicates(documents: DataFrame, percent: int = THRESHOLD_PERCENT) -> D
     )
 
 
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents``, all columns, less all but the smallest id of each group."""
+    groups = near_duplicates(documents)
+    dropped = broadcast_if_small(checkpointed(groups.where("doc_id <> component_id").select("doc_id").distinct()))
+    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(tables.read(spark, folder, "documents"))

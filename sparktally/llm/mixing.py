@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.llm import tables
+from sparktally.session import broadcast_if_small, checkpointed
 
 #: Most passes over any source.
 MAX_PASSES = 2.0
@@ -94,7 +95,7 @@ def mix_sources(documents: DataFrame, max_passes: float | None = MAX_PASSES, tar
     )
     rows = documents.select(F.struct("*").alias("mix_row"), source.alias("mix_source"), luck.alias("mix_luck"))
     rows = rows.join(wanted.select("mix_source", "mix_blocks"), "mix_source").withColumn("mix_block", block)
-    return rows.join(placed, ["mix_source", "mix_block"]).select("mix_row.*", "mix_pass", "mix_weight", "mix_position")
+    return rows.join(broadcast_if_small(checkpointed(placed)), ["mix_source", "mix_block"]).select("mix_row.*", "mix_pass", "mix_weight", "mix_position")
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -180,6 +180,12 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return rows.mapInArrow(run, "doc_id bigint, held_out boolean, score double, predicted int")
 
 
+def drop_low_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``documents``, all columns, that score at least ``KEEP_SCORE``."""
+    kept = lambda column: np.concatenate([model.scores(x) for _, _, x in text_features(column)]) >= KEEP_SCORE
+    return tables.filter_texts(documents, kept)
+
+
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of the whole ``documents`` table, learnt from ``labels``."""
     documents = tables.read(spark, folder, "documents")

@@ -110,25 +110,26 @@ _DDL = (
 )
 
 
+def verdicts(words: Words) -> list[np.ndarray]:
+    """The columns of :func:`measure_repetition` after ``doc_id``, for a run of texts."""
+    per_text = lambda marks: np.bincount(words.doc[marks], minlength=words.texts)
+    n = per_text(slice(None))
+    repeats = longest_repeats(words)
+    again, passages = per_text(covered(repeats, 3)), per_text(covered(repeats, PASSAGE_WORDS))
+    longest = np.zeros(words.texts, np.int64)
+    np.maximum.at(longest, words.doc, repeats)
+    failed = (n < MIN_WORDS) | (100 * again > MAX_REPEATED_PERCENT * n)
+    pasted = (100 * passages > MAX_COVERED_PERCENT * n) | ((longest >= PASSAGE_WORDS) & (100 * longest > MAX_LONGEST_PERCENT * n))
+    chars = words.per_text(~BLANK[words.data] & ((words.data & 0xC0) != 0x80))
+    symbols = words.per_text(_SYMBOLS[words.data])
+    return [n, chars, symbols, repeated_lines(words), again, failed, ~failed & ~pasted, passages, longest]
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [c.split()[0] for c in _DDL.split(", ")]
     for batch in batches:
         for row, stop, words in text_words(batch.column(1)):
-            per_text = lambda marks, w=words: np.bincount(w.doc[marks], minlength=w.texts)
-            n = per_text(slice(None))
-            repeats = longest_repeats(words)
-            again, passages = per_text(covered(repeats, 3)), per_text(covered(repeats, PASSAGE_WORDS))
-            longest = np.zeros(words.texts, np.int64)
-            np.maximum.at(longest, words.doc, repeats)
-            failed = (n < MIN_WORDS) | (100 * again > MAX_REPEATED_PERCENT * n)
-            pasted = (100 * passages > MAX_COVERED_PERCENT * n) | (
-                (longest >= PASSAGE_WORDS) & (100 * longest > MAX_LONGEST_PERCENT * n)
-            )
-            columns = [
-                n, words.per_text(~BLANK[words.data] & ((words.data & 0xC0) != 0x80)), words.per_text(_SYMBOLS[words.data]),
-                repeated_lines(words), again, failed, ~failed & ~pasted, passages, longest,
-            ]
-            names = [c.split()[0] for c in _DDL.split(", ")]
-            yield pa.record_batch([batch.column(0).slice(row, stop - row), *map(pa.array, columns)], names=names)
+            yield pa.record_batch([batch.column(0).slice(row, stop - row), *map(pa.array, verdicts(words))], names=names)
 
 
 def measure_repetition(documents: DataFrame) -> DataFrame:
@@ -142,6 +143,12 @@ def measure_repetition(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(_measure, _DDL)
 
 
+def drop_repetitive(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents``, all columns, whose text is kept by :func:`measure_repetition`."""
+    kept = lambda column: np.concatenate([verdicts(w)[6] for _, _, w in text_words(column)])
+    return tables.filter_texts(documents, kept)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts and verdict of the whole ``documents`` table."""
     return measure_repetition(tables.read(spark, folder, "documents"))
