@@ -65,12 +65,12 @@ def sentence_words(text: Column) -> Column:
 
 def java_trim(text: Column) -> Column:
     """Strip leading and trailing characters up to U+0020 (controls and space)."""
-    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def trim_blanks(text: Column) -> Column:
     """Strip leading and trailing spaces and tabs only."""
-    return F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(text, r"^[ \t]+|[ \t]+\z", "")
 
 
 def normalize_word(token: Column) -> Column:

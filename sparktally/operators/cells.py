@@ -17,7 +17,7 @@ A table on disk is a folder holding
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.session import broadcast_if_small
@@ -74,6 +74,15 @@ def family_map(cells: DataFrame, family: str) -> DataFrame:
     )
 
 
+def plain_text(df: DataFrame, column: str) -> Column:
+    """A column as text; doubles without an exponent and always with a fraction."""
+    text = F.col(column).cast("string")
+    if df.schema[column].dataType.typeName() not in ("double", "float"):
+        return text
+    plain = F.regexp_replace(text.cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0*\z", "$1")
+    return F.when(text.contains("E"), plain).otherwise(text)
+
+
 class CellTable:
     """A profile table stored under ``path``."""
 
@@ -97,6 +106,16 @@ class CellTable:
         accepted.write.mode("append").partitionBy("family").parquet(f"{self.path}/puts")
         rejected.write.mode("append").parquet(f"{self.path}/rejected")
 
+    def load(self, wide: DataFrame, row_key: Column, columns: dict[str, tuple[str, str]]) -> None:
+        """Put every filled column of a wide table as a cell, older than any later put."""
+        cells = [
+            F.struct(F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"), plain_text(wide, name).alias("value"))
+            for name, (family, qualifier) in columns.items()
+        ]
+        rows = wide.select(row_key.alias("row_key"), F.explode(F.array(*cells)).alias("c")).select("row_key", "c.*")
+        order = F.lit(0).cast("bigint")
+        self.put(rows.where("value is not null").select(order.alias("put_id"), order.alias("batch_no"), "*"))
+
     def _puts(self) -> DataFrame:
         schema = "put_id bigint, batch_no bigint, row_key string, qualifier string, value string, family string"
         try:

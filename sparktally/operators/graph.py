@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from sparktally.session import BROADCAST_ROW_LIMIT, checkpointed, shuffle_partitions
 
-DEFAULT_MAX_ROUNDS = 1000
 # Rounds between reliable checkpoints of the vertex state. Each round reads
 # the previous state several times, so an uncut plan grows geometrically;
 # copying the cached state out every round keeps plans flat and costs one
@@ -87,16 +86,12 @@ def vertices(edges: DataFrame) -> DataFrame:
     return heads.unionByName(targets).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """``id, component``: the smallest id reachable ignoring edge direction.
+def adjacency_rows(edges: DataFrame) -> DataFrame:
+    """``src, dst`` in both directions, each once; a lone vertex has a NULL ``dst``.
 
-    One pass over ``edges`` builds the symmetric adjacency, hash-partitioned
-    by vertex and deduplicated there (self-loops and lone vertices keep a row
-    with NULL ``dst``, so every vertex is present). Round zero starts every
-    vertex at ``least(id, smallest neighbour)``; later rounds push changed
-    labels and jump pointers.
+    Repeats go within each task first and rows are spread by both ends, so a
+    vertex that heads a large share of all edges does not meet in one task.
     """
-    parts = shuffle_partitions(edges.sparkSession)
     other = F.when(F.col("dst") != F.col("src"), F.col("dst"))
     pairs = edges.select("src", other.alias("dst")).select(
         F.explode(
@@ -106,7 +101,20 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
             )
         ).alias("pair")
     ).select("pair.src", "pair.dst")
-    adjacency = checkpointed(pairs.repartition(parts, "src").distinct())
+    return pairs.distinct()
+
+
+def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``id, component``: the smallest id reachable ignoring edge direction.
+
+    One pass over ``edges`` builds the symmetric adjacency and drops repeats,
+    first within each task, so a vertex that heads a large share of all edges
+    is spread by its neighbours (self-loops and lone vertices keep a row
+    with NULL ``dst``, so every vertex is present). Round zero starts every
+    vertex at ``least(id, smallest neighbour)``; later rounds push changed
+    labels and jump pointers.
+    """
+    adjacency = checkpointed(adjacency_rows(edges))
     sym = adjacency.where(F.col("dst").isNotNull())
     start = (
         adjacency.groupBy("src")
@@ -115,7 +123,10 @@ def connected_components(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS)
         .withColumn("changed", F.col("value") < F.col("id"))
     )
     state = _State(start)
-    few_vertices = state.df.count() <= BROADCAST_ROW_LIMIT
+    vertex_count = state.df.count()
+    few_vertices = vertex_count <= BROADCAST_ROW_LIMIT
+    # Neither labels nor paths need more rounds than there are vertices.
+    max_rounds = vertex_count + 1 if max_rounds is None else max_rounds
     while state.changed > 0:
         side, cached = _small_side(_hook(_offers(state, sym, F.col("value")), state.df), few_vertices)
         pushed = state.df.join(side, "id", "left").select(
@@ -188,7 +199,7 @@ def shortest_paths(
     edges: DataFrame,
     source: int,
     weight: Column | None = None,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    max_rounds: int | None = None,
     dist_type: str = "bigint",
 ) -> DataFrame:
     """``id, dist``: least total weight of a directed path from ``source``.
@@ -218,7 +229,10 @@ def shortest_paths(
         (F.col("id") == F.lit(source)).alias("changed"),
     )
     state = _State(start.repartition(parts, "id"))
-    few_vertices = state.df.count() <= BROADCAST_ROW_LIMIT
+    vertex_count = state.df.count()
+    few_vertices = vertex_count <= BROADCAST_ROW_LIMIT
+    # Neither labels nor paths need more rounds than there are vertices.
+    max_rounds = vertex_count + 1 if max_rounds is None else max_rounds
     while state.changed > 0:
         side, cached = _small_side(_offers(state, graph, F.col("value") + F.col("w")), few_vertices)
         merged = state.df.join(side, "id", "left").select(

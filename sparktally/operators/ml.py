@@ -18,8 +18,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.session import shuffle_partitions
-
 
 def as_vector(features: str = "features", width: int | None = None) -> Column:
     """ML vector of an ``array<double>`` column.
@@ -35,9 +33,13 @@ def as_vector(features: str = "features", width: int | None = None) -> Column:
     return array_to_vector(F.transform(values, lambda x: F.coalesce(x, F.lit(float("nan")))))
 
 
-def _stable_order(df: DataFrame, key: str) -> DataFrame:
-    parts = shuffle_partitions(df.sparkSession)
-    return df.repartition(parts, key).sortWithinPartitions(key)
+#: Tasks that training rows are spread over. The random start and the trees'
+#: samples depend on it, so it is a parameter of the fit, not of the session.
+TRAINING_PARTITIONS = 32
+
+
+def _stable_order(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 @dataclass
@@ -52,11 +54,15 @@ def fit_kmeans(
     max_iter: int = 100,
     seed: int = 0,
     key: str = "line_id",
+    partitions: int = TRAINING_PARTITIONS,
 ) -> KMeansFit:
-    """Fit k-means with a random start; iterate until no centroid moves."""
-    train = _stable_order(points, key).select(as_vector().alias("features"))
+    """Fit k-means with a random start; iterate until no centroid moves.
+
+    Clusters are numbered by their sorted centroids.
+    """
+    train = _stable_order(points, key, partitions).select(as_vector().alias("features"))
     model = KMeans(k=k, maxIter=max_iter, initMode="random", seed=seed, tol=0.0).fit(train)
-    centers = [[float(x) for x in c] for c in model.clusterCenters()]
+    centers = sorted([float(x) for x in c] for c in model.clusterCenters())
     return KMeansFit(centers, model.summary.numIter)
 
 
@@ -108,9 +114,10 @@ def fit_forest(
     max_bins: int = 32,
     seed: int = 12345,
     key: str = "line_id",
+    partitions: int = TRAINING_PARTITIONS,
 ) -> ForestFit:
     """Binary forest: gini impurity, automatic feature subsets, no categorical features."""
-    data = _stable_order(train, key).select(as_vector().alias("features"), "label")
+    data = _stable_order(train, key, partitions).select(as_vector().alias("features"), "label")
     forest = RandomForestClassifier(
         numTrees=trees,
         impurity="gini",

@@ -8,7 +8,7 @@ put log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.operators import cells as C
@@ -51,6 +51,50 @@ def cell_family_map(spark: SparkSession, folder: str, family: str = "personal")
     return C.family_map(cell_current_values(spark, folder), family)
 
 
+def cell_put_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted put with its place in its cell, and whether it came late or repeated one."""
+    puts = tables.read_table(spark, folder, "cell_puts")
+    puts = C.split_puts(puts, _families(spark))[0]
+    cell = Window.partitionBy(*C.CELL_KEY)
+    before = cell.orderBy("put_id").rowsBetween(Window.unboundedPreceding, -1)
+    same = Window.partitionBy(*C.CELL_KEY, "batch_no", "value").orderBy("put_id")
+    return puts.select(
+        "put_id", "row_key", "family", "qualifier", "batch_no", "written_at", "value",
+        F.row_number().over(cell.orderBy(F.desc("batch_no"), F.desc("put_id"))).alias("pos"),
+        F.coalesce(F.max("batch_no").over(before) > F.col("batch_no"), F.lit(False)).alias("late"),
+        (F.row_number().over(same) > 1).alias("repeated"),
+    )
+
+
+CUSTOMER_COLUMNS = {
+    "c_name": ("personal", "name"),
+    "c_nationkey": ("personal", "nation"),
+    "c_acctbal": ("professional", "balance"),
+    "c_mktsegment": ("professional", "segment"),
+}
+
+
+def bulk_load_cells(
+    spark: SparkSession,
+    folder: str,
+    table_path: str | None = None,
+    columns: dict[str, tuple[str, str]] | None = None,
+    families: list[str] | None = None,
+) -> DataFrame:
+    """Create a cell table from the wide customer table, one cell per filled column.
+
+    ``columns`` maps a customer column to its ``(family, qualifier)``. An
+    existing table and a column of an undeclared family are refused.
+    """
+    columns, families = columns or CUSTOMER_COLUMNS, DECLARED_FAMILIES if families is None else families
+    stray = sorted({family for family, _ in columns.values()} - set(families))
+    if stray:
+        raise ValueError(f"columns of undeclared families: {', '.join(stray)}")
+    table = C.CellTable.create(spark, table_path or new_work_dir(spark, "customer-table"), families)
+    table.load(tables.read_table(spark, folder, "customer"), F.concat(F.lit("row"), F.col("c_custkey")), columns)
+    return table.cells().select(*C.CELL_KEY, "value")
+
+
 def profile_table(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Create the profile table, apply every put, then scan ``personal:hero``.
 

@@ -51,6 +51,16 @@ def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return G.component_sizes(connected_components(spark, folder))
 
 
+def friend_degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """``degree, vertices``: how many vertices have each number of different friends."""
+    friend = F.when(F.col("src") != F.col("dst"), F.col("dst"))
+    back = F.struct(F.coalesce("dst", "src").alias("id"), F.when(friend.isNotNull(), F.col("src")).alias("friend"))
+    ends = F.explode(F.array(F.struct(F.col("src").alias("id"), friend.alias("friend")), back))
+    pairs = friend_edges(spark, folder).select(ends.alias("end")).select("end.*").distinct()
+    degrees = pairs.groupBy("id").agg(F.count("friend").alias("degree"))
+    return degrees.groupBy("degree").agg(F.count(F.lit(1)).alias("vertices"))
+
+
 def road_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted edges of the road graph from its JSON vertex lines."""
     return graph_source.weighted_edges(tables.road_lines(spark, folder))

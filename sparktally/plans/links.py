@@ -60,6 +60,27 @@ def page_in_degree(spark: SparkSession, folder: str) -> DataFrame:
     return L.in_degree(link_edges(spark, folder))
 
 
+def link_out_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """``page, cnt``: links on all lines of every page that heads one, 0 without targets."""
+    edges = link_edges(spark, folder)
+    return edges.groupBy(F.col("src").alias("page")).agg(F.count("dst").alias("cnt"))
+
+
+def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """``page, cnt``: linked pages that head no valid line, with the links to them."""
+    edges = link_edges(spark, folder)
+    ends = F.explode(F.array(F.struct(F.col("src").alias("page"), F.lit(0).alias("linked")), F.struct(F.col("dst").alias("page"), F.lit(1).alias("linked"))))
+    pages = edges.select(ends.alias("end")).select("end.*").where("page is not null").groupBy("page")
+    counted = pages.agg(F.sum("linked").alias("cnt"), F.min("linked").alias("heads_none"))
+    return counted.where("heads_none = 1").select("page", "cnt")
+
+
+def missing_pages_job(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``page<TAB>count`` lines of the missing pages to ``out``."""
+    text_files.write_kv(missing_pages(spark, folder), "page", "cnt", out, mode)
+    return text_files.read_id_values(spark, out).select(F.col("id").alias("page"), F.col("value").alias("cnt"))
+
+
 def in_degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return L.degree_distribution(page_in_degree(spark, folder))
 
@@ -190,3 +211,9 @@ TOP_LEAGUE_PAGES_SQL = _with(
     "FROM indeg WHERE page IN (SELECT page FROM league) "
     "ORDER BY cnt DESC, page::VARCHAR DESC LIMIT 10"
 )
+
+LINK_OUT_DEGREE_SQL = "WITH" + _SQL_EDGES + "SELECT src AS page, count(dst)::BIGINT AS cnt FROM edges GROUP BY src"
+MISSING_PAGES_SQL = (
+    "WITH" + _SQL_EDGES + "SELECT dst AS page, count(*)::BIGINT AS cnt FROM edges WHERE dst IS NOT NULL "
+    "AND dst NOT IN (SELECT src FROM edges) GROUP BY dst"
+)

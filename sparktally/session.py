@@ -52,18 +52,6 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if rows <= limit else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over the cluster when a scan yields too few partitions.
-
-    A large table arrives in many file splits and is left alone; a table
-    stored as one row group would otherwise be parsed by a single task.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     shared_dir(df.sparkSession)

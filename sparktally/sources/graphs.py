@@ -17,9 +17,11 @@ from sparktally.functions.ids import parse_id
 from sparktally.functions.text import trim_blanks
 
 # A trimmed vertex-list line holds only digits and blanks and starts with a digit.
-VERTEX_LIST_SHAPE = r"^[0-9][0-9 \t]*$"
-JSON_INTEGER = r"^-?[0-9]+$"
-JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+VERTEX_LIST_SHAPE = r"^[0-9][0-9 \t]*\z"
+JSON_INTEGER = r"^-?[0-9]+\z"
+JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# A weighted line is made of nothing but numbers, brackets, commas and blanks.
+WEIGHTED_SHAPE = r"^[-+0-9.eE,\[\] \t]*\z"
 
 
 def parse_vertex_lists(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -56,8 +58,12 @@ def _json_number(text: Column) -> Column:
 
 def parse_weighted_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``src``, ``value``, ``pairs`` (array of struct dst, weight) and ``valid``."""
-    top = F.from_json(F.trim(F.col(line)), "array<string>")
-    parsed = lines.withColumn("_top", top)
+    # The JSON reader stops at the end of the first value, so a line is read as
+    # one element of a longer array: text after it then breaks the array.
+    whole = F.from_json(F.concat(F.lit("["), F.col(line), F.lit(",7]")), "array<string>")
+    sound = F.col(line).rlike(WEIGHTED_SHAPE) & (F.size("_whole") == 2) & (F.get("_whole", 1) == "7")
+    parsed = lines.withColumn("_whole", whole)
+    parsed = parsed.withColumn("_top", F.when(sound, F.from_json(F.get("_whole", 0), "array<string>"))).drop("_whole")
     parsed = parsed.withColumn("_raw_pairs", F.from_json(F.get("_top", 2), "array<array<string>>"))
     parsed = parsed.select(
         "*",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Shape of a valid trimmed line. Only single-character classes are repeated,
 # so very long lines match in linear time without deep regex recursion.
-LINK_LINE_SHAPE = r"^[0-9]+:[ \t0-9]*$"
+LINK_LINE_SHAPE = r"^[0-9]+:[ \t0-9]*\z"
 # A run of 19 or more significant digits might not fit in a bigint.
 LONG_ID = r"[1-9][0-9]{18}"
 

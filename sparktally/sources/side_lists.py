@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from sparktally.functions.ids import parse_id
 from sparktally.functions.text import DEFAULT_DELIMITERS, normalize_word, trim_blanks
 
-# Longest delimiter set accepted; the set becomes part of a regular expression.
-MAX_DELIMITER_CHARS = 10_000
-
 
 def entries(side: DataFrame, list_name: str) -> DataFrame:
     return side.where(F.col("list_name") == list_name).select("entry")
@@ -36,20 +33,11 @@ def league_pages(side: DataFrame, list_name: str = "league") -> DataFrame:
 def delimiter_set(side: DataFrame, list_name: str = "delimiters") -> str:
     """All distinct characters of the delimiter entries, sorted.
 
-    The list is a handful of characters, so it is brought to the driver to
-    become a regular-expression literal. Falls back to the default set when
+    The set is gathered by an aggregate and becomes a regular-expression
+    literal. Falls back to the default set when
     the list is absent.
     """
-    rows = (
-        entries(side, list_name)
-        .select(F.explode(F.split(F.col("entry"), "")).alias("c"))
-        .where(F.col("c") != "")
-        .distinct()
-        .limit(MAX_DELIMITER_CHARS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_DELIMITER_CHARS:
-        raise ValueError("delimiter list is too long to be a character set")
-    if not rows:
-        return DEFAULT_DELIMITERS
-    return "".join(sorted(r.c for r in rows))
+    chars = entries(side, list_name).select(F.explode(F.split(F.col("entry"), "")).alias("c")).where(F.col("c") != "")
+    # There are no more distinct characters than Unicode has.
+    found = chars.agg(F.array_join(F.sort_array(F.collect_set("c")), "")).first()[0]
+    return found or DEFAULT_DELIMITERS

@@ -8,17 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparktally.session import spread
-
 
 def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, keeping only ``columns``.
-
-    The projection is applied before :func:`spread`, so only the needed
-    columns are scanned and, if at all, moved.
-    """
+    """Read ``<folder>/<name>.parquet``, keeping only ``columns``."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread(df.select(*columns) if columns else df)
+    return df.select(*columns) if columns else df
 
 
 def read_table_in_file_order(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -54,7 +54,7 @@ def read_counts(spark: SparkSession, folder: str, key: str = "word", value: str
     kv = split_kv(read_raw_lines(spark, folder))
     typed = kv.select(
         F.col("key").alias(key),
-        F.when(F.col("value").rlike(r"^-?[0-9]+$"), F.col("value").try_cast("bigint")).alias(value),
+        F.when(F.col("value").rlike(r"^-?[0-9]+\z"), F.col("value").try_cast("bigint")).alias(value),
     )
     return typed.where(F.col(key).isNotNull() & F.col(value).isNotNull())
 
@@ -77,11 +77,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     offset within its file. Nothing but that table is aggregated. It is
     checkpointed (one row per file block) and broadcast when its size check
     allows, so the lines are numbered where they were read instead of being
-    shuffled to one task per file.
+    shuffled to one task per file. In folders ``file_name=<name>``, as a
+    partitioned writer lays them out, the folder names the file.
     """
     raw = spark.read.option("lineSep", LINE_SEP).text(folder)
     tagged = raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        (F.col("file_name").cast("string") if "file_name" in raw.columns else F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("_mid"),
         F.col("value").alias("line"),

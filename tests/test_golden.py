@@ -16,15 +16,6 @@ from sparktally.sources import side_lists
 
 TITLES = ["The_Red_River", "Red_Sea_(river)", "red-river,RED", "A_Zoo", "Ant"]
 LINKS = ["1: 2 9 10", "2: 9 10 2", "3: 2 2", "4: 4", "5:"]
-ROADS = [
-    "[0,0,[[1,1],[3,3]]]",
-    "[1,0,[[0,1],[2,2],[3,1]]]",
-    "[2,0,[[1,2],[4,4]]]",
-    "[3,0,[[0,3],[1,1],[4,4]]]",
-    "10",
-    "[4,0,[[3,4],[2,4]]]",
-]
-
 
 def _lines(spark, lines):
     return spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id long, line string")
@@ -190,18 +181,21 @@ def test_missing_source_leaves_everything_unreachable(link_graph):
     assert {r.dist for r in G.shortest_paths(link_graph, 77).collect()} == {None}
 
 
-def test_weighted_graph(spark):
-    lines = _lines(spark, ROADS)
-    assert graph_source.malformed_weighted_lines(lines).count() == 1
+def test_three_costs_prefer_three_routes(spark):
+    # A one-way ring of ten-numbered stops, each a quarter away from the next, and
+    # a direct but dear road from the first stop to the last.
+    stops = list(range(10, 90, 10))
+    ring = {a: [(b, 0.25)] for a, b in zip(stops, stops[1:])}
+    ring[10].append((80, 9.5))
+    ring[80] = []
+    lines = _lines(spark, [f"[{v},0,{[list(e) for e in out]}]" for v, out in ring.items()])
+    assert graph_source.malformed_weighted_lines(lines).count() == 0
     edges = graph_source.weighted_edges(lines)
-    assert edges.where(F.col("dst").isNotNull()).count() == 12
-    assert set(_as_dict(G.connected_components(edges), "id", "component").values()) == {0}
-    hops = _as_dict(G.shortest_paths(edges, 1), "id", "dist")
-    cost = _as_dict(G.shortest_paths(edges, 1, F.col("dst")), "id", "dist")
-    weighted = _as_dict(G.shortest_paths(edges, 1, F.col("weight"), dist_type="double"), "id", "dist")
-    assert hops == {0: 1, 1: 0, 2: 1, 3: 1, 4: 2}
-    assert cost == {0: 0, 1: 0, 2: 2, 3: 3, 4: 6}
-    assert weighted == {0: 1.0, 1: 0.0, 2: 2.0, 3: 1.0, 4: 5.0}
+    hops = _as_dict(G.shortest_paths(edges, 10), "id", "dist")
+    weight = _as_dict(G.shortest_paths(edges, 10, F.col("weight"), dist_type="double"), "id", "dist")
+    entered = _as_dict(G.shortest_paths(edges, 10, F.col("dst")), "id", "dist")
+    assert (hops[80], weight[80], entered[80]) == (1, 0.25 * 7, 80)
+    assert (hops[70], weight[70], entered[70]) == (6, 0.25 * 6, sum(range(20, 80, 10)))
 
 
 def test_negative_weights_are_malformed(spark):
@@ -218,30 +212,22 @@ def test_vertex_lists(spark):
     assert [r.src for r in edges if r.dst is None] == [4]
 
 
-def test_cells_upsert_and_scan(spark, work_dir):
-    puts = [
-        (1, 1, "row1", "personal", "hero", "superman"), (2, 1, "row1", "personal", "power", "strength"),
-        (3, 1, "row1", "professional", "name", "clark"), (4, 1, "row1", "professional", "xp", "100"),
-        (5, 1, "row2", "personal", "hero", "batman"), (6, 1, "row2", "personal", "power", "money"),
-        (7, 1, "row2", "professional", "name", "bruce"), (8, 1, "row2", "professional", "xp", "50"),
-        (9, 1, "row3", "personal", "hero", "wolverine"), (10, 1, "row3", "personal", "power", "healing"),
-        (11, 1, "row3", "professional", "name", "logan"), (12, 1, "row3", "professional", "xp", "75"),
-        (13, 1, "row3", "misc", "x", "rejected"),
-    ]
+def test_later_batches_replace_cells_of_a_stored_table(spark, work_dir):
+    # A made-up stock list: every batch counts the shelves of one aisle again.
     schema = "put_id long, batch_no long, row_key string, family string, qualifier string, value string"
-    table = C.CellTable.create(spark, f"{work_dir}/profiles", ["personal", "professional"])
+    count = lambda batch, aisle, n: [
+        (100 * batch + shelf, batch, f"shelf{shelf}", "stock", aisle, str(n + shelf)) for shelf in range(5)
+    ]
+    table = C.CellTable.create(spark, f"{work_dir}/stock", ["stock", "price"])
     with pytest.raises(Exception):
-        C.CellTable.create(spark, f"{work_dir}/profiles", ["personal"])
-    table.put(spark.createDataFrame(puts, schema))
-    assert _as_dict(table.scan({"hero": ("personal", "hero")}), "row_key", "hero") == {
-        "row1": "superman", "row2": "batman", "row3": "wolverine"}
-    table.put(spark.createDataFrame([(14, 2, "row2", "professional", "xp", "60")], schema))
-    cells = table.cells()
-    assert cells.count() == 12
-    assert _as_dict(table.scan({"xp": ("professional", "xp")}), "row_key", "xp")["row2"] == "60"
-    assert [r.put_id for r in table.rejected().collect()] == [13]
-    fam = table.family("personal").where("row_key = 'row1'").collect()[0].cells
-    assert fam == {"hero": "superman", "power": "strength"}
+        C.CellTable.create(spark, f"{work_dir}/stock", ["stock"])
+    table.put(spark.createDataFrame(count(1, "left", 10) + count(1, "right", 20), schema))
+    table.put(spark.createDataFrame([*count(2, "left", 30), (999, 2, "shelf0", "colour", "left", "red")], schema))
+    got = {r.row_key: (r.left, r.right) for r in table.scan({"left": ("stock", "left"), "right": ("stock", "right")}).collect()}
+    assert got == {f"shelf{s}": (str(30 + s), str(20 + s)) for s in range(5)}
+    assert [r.put_id for r in table.rejected().collect()] == [999]
+    assert {r.row_key: r.cells for r in table.family("stock").collect()}["shelf4"] == {"left": "34", "right": "24"}
+    assert table.family("price").count() == 0
 
 
 def test_cell_winner_ties_and_nulls(spark):

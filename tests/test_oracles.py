@@ -35,6 +35,8 @@ QUERIES = {
     "popularity_league": (links.popularity_league, links.POPULARITY_LEAGUE_SQL),
     "league_positions": (links.league_positions, links.LEAGUE_POSITIONS_SQL),
     "top_league_pages": (links.top_league_pages, links.TOP_LEAGUE_PAGES_SQL),
+    "link_out_degree": (links.link_out_degree, links.LINK_OUT_DEGREE_SQL),
+    "missing_pages": (links.missing_pages, links.MISSING_PAGES_SQL),
     "friend_edges": (graphs.friend_edges, graphs.FRIEND_EDGES_SQL),
     "malformed_friend_lines": (graphs.malformed_friend_lines, graphs.MALFORMED_FRIEND_LINES_SQL),
     "connected_components": (graphs.connected_components, graphs.CONNECTED_COMPONENTS_SQL),
