@@ -44,7 +44,7 @@ THRESHOLD_PERCENT = 75
 LARGEST_LIGHT = 12
 #: Each star must leave at most this share of the open pairs, else all are compared.
 STAR_GAIN = 0.5
-SKETCH_LONGS = 8
+SKETCH_LONGS = 16
 SKETCH = [f"s{k}" for k in range(SKETCH_LONGS)]
 
 _DOC_BITS = np.uint64(16)
