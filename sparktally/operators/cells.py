@@ -12,11 +12,15 @@ A table on disk is a folder holding
 * ``families/``  the declared column families (kept even while empty),
 * ``puts/``      accepted puts, partitioned by ``family`` so a scan of one
   family reads only that family's files,
-* ``rejected/``  puts naming an undeclared family.
+* ``rejected/``  puts naming an undeclared family,
+* ``compactions/`` the folder of each compacted log that took the place of ``puts/``.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +47,16 @@ def current_cells(puts: DataFrame) -> DataFrame:
     )
 
 
+def winning_puts(puts: DataFrame) -> DataFrame:
+    """The winning put of every cell, all columns kept.
+
+    A winning NULL stays, as it must still beat an older batch that arrives later.
+    """
+    rest = [c for c in puts.columns if c not in CELL_KEY]
+    winners = puts.groupBy(*CELL_KEY).agg(F.max_by(F.struct(*rest), F.struct("batch_no", "put_id")).alias("w"))
+    return winners.select(*CELL_KEY, "w.*").select(*puts.columns)
+
+
 def scan_columns(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
     """One row per row key with any requested cell; one column per request.
 
@@ -83,6 +97,16 @@ def plain_text(df: DataFrame, column: str) -> Column:
     return F.when(text.contains("E"), plain).otherwise(text)
 
 
+def _read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet folder, or no rows if nothing was written to it yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class CellTable:
     """A profile table stored under ``path``."""
 
@@ -103,7 +127,7 @@ class CellTable:
     def put(self, puts: DataFrame) -> None:
         """Append accepted puts and set aside rejected ones."""
         accepted, rejected = split_puts(puts.select(*PUT_COLUMNS), self.families())
-        accepted.write.mode("append").partitionBy("family").parquet(f"{self.path}/puts")
+        accepted.write.mode("append").partitionBy("family").parquet(self._log()[1])
         rejected.write.mode("append").parquet(f"{self.path}/rejected")
 
     def load(self, wide: DataFrame, row_key: Column, columns: dict[str, tuple[str, str]]) -> None:
@@ -116,14 +140,27 @@ class CellTable:
         order = F.lit(0).cast("bigint")
         self.put(rows.where("value is not null").select(order.alias("put_id"), order.alias("batch_no"), "*"))
 
+    def _log(self) -> tuple[int, str]:
+        """Number and folder of the put log in use: the last compacted one, or the first."""
+        done = _read_if_any(self.spark, f"{self.path}/compactions", "number int, folder string")
+        last = done.orderBy(F.desc("number")).first()
+        return (last.number, f"{self.path}/{last.folder}") if last else (0, f"{self.path}/puts")
+
+    def compact(self) -> None:
+        """Go on with a log that holds only the winning put of each cell.
+
+        The new log takes over once it is whole, by one small write; if the
+        job fails before, the old log stays in use. Replaced logs are left on
+        disk for their owner to delete. No put may run at the same time.
+        """
+        number, folder = self._log()[0] + 1, f"puts-{uuid.uuid4().hex}"
+        winning_puts(self._puts()).write.partitionBy("family").parquet(f"{self.path}/{folder}")
+        taken = self.spark.createDataFrame([(number, folder)], "number int, folder string")
+        taken.coalesce(1).write.mode("append").parquet(f"{self.path}/compactions")
+
     def _puts(self) -> DataFrame:
         schema = "put_id bigint, batch_no bigint, row_key string, qualifier string, value string, family string"
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/puts")
-        except Exception as err:  # no put written yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], schema)
-            raise
+        return _read_if_any(self.spark, self._log()[1], schema)
 
     def rejected(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/rejected")

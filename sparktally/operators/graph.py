@@ -139,6 +139,44 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
     return state.df.select("id", F.col("value").alias("component"))
 
 
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, max_rounds: int = 1000) -> DataFrame:
+    """``id, rank``: the importance of every vertex, passed on along its links.
+
+    Repeated links and self-links each count; vertices without outbound links
+    share their rank among all. A round that moves no rank by more than
+    ``tolerance * (1 - damping) / vertices`` proves every rank to be within
+    ``tolerance`` of the solution, relative to its size.
+    """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
+    links = edges.where(F.col("dst").isNotNull()).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times"))
+    links = checkpointed(links)
+    leaving = links.groupBy("src").agg(F.sum("times").alias("leaving"))
+    pages = vertices(edges).join(leaving, F.col("id") == F.col("src"), "left").select("id", "leaving")
+    state = checkpointed(pages)
+    n = state.count()
+    if not n:
+        return state.select("id", F.lit(0.0).alias("rank"))
+    state = state.withColumn("rank", F.lit(1.0 / n))
+    held = F.sum(F.when(F.col("leaving").isNull(), F.col("rank")))
+    stuck = state.agg(held).first()[0] or 0.0
+    for _ in range(max_rounds):
+        side = F.broadcast(state) if n <= BROADCAST_ROW_LIMIT else state
+        passed = F.sum(F.col("rank") * F.col("times") / F.col("leaving")).alias("passed")
+        received = links.join(side, links["src"] == side["id"]).groupBy("dst").agg(passed)
+        rank = F.lit((1 - damping + damping * stuck) / n) + damping * F.coalesce("passed", F.lit(0.0))
+        state = checkpointed(
+            state.join(received, F.col("id") == F.col("dst"), "left")
+            .select("id", "leaving", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("moved"))
+        )
+        moved, stuck = state.agg(F.max("moved"), held).first()
+        stuck = stuck or 0.0
+        if moved <= tolerance * (1 - damping) / n:
+            return state.select("id", "rank")
+        state = state.drop("moved")
+    raise NoConvergenceError(f"page ranks did not settle within {max_rounds} rounds")
+
+
 def _small_side(offers: DataFrame, few_vertices: bool) -> tuple[DataFrame, DataFrame | None]:
     """``offers`` hinted for broadcast when it is provably small, and its cache.
 

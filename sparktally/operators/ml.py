@@ -81,6 +81,26 @@ def nearest_centroid(features: Column, centroids: list[list[float]]) -> Column:
     return F.array_min(scored)["i"].cast("int")
 
 
+def kmeans_costs(points: DataFrame, fits: list[KMeansFit]) -> tuple[list[float], float] | None:
+    """Squared distances to the nearest centroid, summed for each fit, and to the mean of all points.
+
+    All sums come from one pass over the points; without points there are none.
+    """
+    width = len(fits[0].centroids[0])
+    mean = points.agg(*[F.avg(F.col("features")[d]) for d in range(width)]).first()
+    if mean[0] is None:
+        return None
+
+    def nearest(centroids) -> Column:
+        return F.least(*[_squared(c) for c in centroids]) if len(centroids) > 1 else _squared(centroids[0])
+
+    def _squared(center) -> Column:
+        return sum((F.pow(F.col("features")[d] - float(x), F.lit(2.0)) for d, x in enumerate(center)), F.lit(0.0))
+
+    *costs, total = points.agg(*[F.sum(nearest(f.centroids)) for f in fits], F.sum(_squared(mean))).first()
+    return costs, total
+
+
 def assign(points: DataFrame, centroids: list[list[float]], out: str = "cluster") -> DataFrame:
     return points.withColumn(out, nearest_centroid(F.col("features"), centroids))
 
@@ -147,3 +167,9 @@ def predict_majority(fit: ForestFit, df: DataFrame, out: str = "prediction") ->
     ones = sum(votes[1:], votes[0])
     prediction = F.when(ones * 2 > n, F.lit(1.0)).otherwise(F.lit(0.0))
     return scored.withColumn(out, prediction).drop("_vec", *[f"_p{i}" for i in range(n)])
+
+
+def predict_soft(fit: ForestFit, df: DataFrame, out: str = "prediction") -> DataFrame:
+    """The label with the larger class share, averaged over the leaves reached; ties to the lower label."""
+    model = fit.model.copy().setFeaturesCol("_vec").setPredictionCol(out).setRawPredictionCol("").setProbabilityCol("")
+    return model.transform(df.withColumn("_vec", as_vector("features", fit.model.numFeatures))).drop("_vec")

@@ -66,6 +66,15 @@ def cell_put_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def compact_cell_puts(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted puts that later reads and writes still need: the winner of each cell.
+
+    :meth:`CellTable.compact` does the same to the log of a table on disk.
+    """
+    puts = C.split_puts(tables.read_table(spark, folder, "cell_puts"), _families(spark))[0]
+    return C.winning_puts(puts).select("put_id", "batch_no", "written_at", *C.CELL_KEY, "value")
+
+
 CUSTOMER_COLUMNS = {
     "c_name": ("personal", "name"),
     "c_nationkey": ("personal", "nation"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators import links as L
+from sparktally.operators.graph import page_rank
 from sparktally.sources import links as link_source
 from sparktally.sources import side_lists, tables, text_files
 
@@ -114,6 +115,18 @@ def top_popular_links_job(
     return top
 
 
+def link_pagerank(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
+    """``page, rank``: every page's importance by the pages that link to it."""
+    return page_rank(link_edges(spark, folder), damping).select(F.col("id").alias("page"), "rank")
+
+
+def link_pagerank_job(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``page<TAB>rank`` lines to ``out``."""
+    ranks = link_pagerank(spark, folder)
+    text_files.write_kv(ranks, "page", "rank", out, mode)
+    return ranks
+
+
 def league_pages(spark: SparkSession, folder: str) -> DataFrame:
     return side_lists.league_pages(tables.side_lists(spark, folder))
 

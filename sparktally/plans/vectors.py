@@ -6,16 +6,22 @@ model outputs and the text export lines.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators import ml
+from sparktally.session import checkpointed
 from sparktally.sources import tables, text_files
 from sparktally.sources import vectors as vector_source
 
 KMEANS_K = 4
 KMEANS_ITERATIONS = 100
 KMEANS_SEED = 0
+#: Models fitted side by side: one fit's short rounds leave most of a cluster idle.
+FITS_AT_ONCE = 8
 FOREST_TREES = 3
 FOREST_DEPTH = 5
 FOREST_BINS = 32
@@ -56,6 +62,25 @@ def kmeans_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return ml.centroid_table(spark, fit.centroids, assigned)
 
 
+def kmeans_cost(
+    spark: SparkSession, folder: str, ks: tuple[int, ...] = (2, 3, 4, 5, 6), seeds: tuple[int, ...] = (0, 1, 2)
+) -> DataFrame:
+    """``k, seed, cost, total``: how tight the car clusters of each k and seed are.
+
+    ``cost`` sums the squared distances to the nearest centroid, ``total``
+    those to the mean of all cars. Without valid cars there are no rows.
+    """
+    points = checkpointed(car_vectors(spark, folder))
+    rows = []
+    if not points.isEmpty():
+        pairs = [(k, seed) for k in ks for seed in seeds]
+        fit = inheritable_thread_target(spark)(lambda pair: ml.fit_kmeans(points, pair[0], KMEANS_ITERATIONS, pair[1]))
+        with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+            costs, total = ml.kmeans_costs(points, list(pool.map(fit, pairs)))
+        rows = [(k, seed, cost, total) for (k, seed), cost in zip(pairs, costs, strict=True)]
+    return spark.createDataFrame(rows, "k int, seed bigint, cost double, total double")
+
+
 def cluster_lines(clusters: DataFrame) -> DataFrame:
     """``(cluster,[name, name, ...])`` per cluster."""
     return clusters.select(
@@ -108,6 +133,26 @@ def forest_model_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ml.forest_summary(spark, _fit_forest(spark, folder)[1])
 
 
+def forest_test_accuracy(spark: SparkSession, folder: str, held_out_every: int = 5) -> DataFrame:
+    """``vote, lines, correct, accuracy`` on labelled lines that the forest was not trained on.
+
+    Lines whose id ``held_out_every`` divides are held out. ``hard`` is the
+    majority of the trees, ``soft`` the larger average class share.
+    """
+    labelled = sample_vectors(spark, folder).where(F.col("split") == "train")
+    held_out = F.col("line_id") % held_out_every == 0
+    test = labelled.where(held_out)
+    fit = ml.fit_forest(labelled.where(~held_out), FOREST_TREES, FOREST_DEPTH, FOREST_BINS, FOREST_SEED)
+    voted = ml.predict_soft(fit, ml.predict_majority(fit, test, "hard"), "soft")
+    sums = [
+        voted.agg(
+            F.lit(vote).alias("vote"), F.count(F.lit(1)).alias("lines"), F.count_if(F.col(vote) == F.col("label")).alias("correct")
+        )
+        for vote in ("hard", "soft")
+    ]
+    return sums[0].unionByName(sums[1]).withColumn("accuracy", F.try_divide("correct", "lines"))
+
+
 def prediction_lines(predicted: DataFrame) -> DataFrame:
     """``(prediction,[f1,...,fn])`` with numbers in Java's shortest decimal form."""
     feats = F.array_join(F.transform("features", lambda x: x.cast("string")), ",")
