@@ -49,7 +49,7 @@ stop AS (
                                 'İ', 'i' || chr(775))) AS word
   FROM side_lists WHERE list_name = 'stopwords'),
 kept AS (
-  SELECT lower(replace(word, 'İ', 'i' || chr(775))) AS word FROM toks
+  SELECT event_id, lower(replace(word, 'İ', 'i' || chr(775))) AS word FROM toks
   WHERE lower(replace(word, 'İ', 'i' || chr(775))) NOT IN (SELECT word FROM stop WHERE word <> ''))
 """
 

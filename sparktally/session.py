@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Largest number of rows a lookup side may have before it is joined with a
 # shuffle instead of being broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+# The same for its bytes, measured as JSON text.
+BROADCAST_BYTE_LIMIT = 128 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,13 +45,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``limit`` rows.
+    """Hint a broadcast only after measuring that ``df`` has at most ``limit`` rows and ``BROADCAST_BYTE_LIMIT`` bytes.
 
-    Beyond the limit the side is returned unchanged, so the planner picks a
+    Beyond either limit the side is returned unchanged, so the planner picks a
     shuffled join instead of shipping an unbounded table to every task.
     """
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
+    size = F.octet_length(F.to_json(F.struct("*"))).cast("bigint")
+    rows, total = df.select(size.alias("size")).limit(limit + 1).agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    return F.broadcast(df) if rows <= limit and total <= BROADCAST_BYTE_LIMIT else df
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -102,3 +102,37 @@ def test_models_do_not_depend_on_the_session(spark, odd):
         found.add((str(ml.fit_kmeans(cars).centroids), forest.toDebugString.split("\n", 1)[1]))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len(found) == 1
+
+
+def test_model_and_road_jobs_write_their_results(spark, odd, work_dir):
+    def lines(folder):
+        return sorted(r.value for r in spark.read.option("lineSep", "\n").text(f"{work_dir}/{folder}").collect())
+
+    vectors.kmeans_job(spark, odd, f"{work_dir}/cars")
+    assert lines("cars/clusters") == sorted(r.line for r in vectors.cluster_output_lines(spark, odd).collect())
+    centroids = spark.read.parquet(f"{work_dir}/cars/centroids").collect()
+    assert len(centroids) == len(lines("cars/clusters")) and all(len(r.features) == 6 for r in centroids)
+
+    vectors.forest_job(spark, odd, f"{work_dir}/samples")
+    assert lines("samples") == sorted(r.line for r in vectors.prediction_output_lines(spark, odd).collect())
+
+    edges = graphs.road_edges_job(spark, odd, f"{work_dir}/roads")
+    assert edges.exceptAll(graphs.road_edges(spark, odd)).isEmpty() and edges.count() == graphs.road_edges(spark, odd).count()
+    bad = spark.read.parquet(f"{work_dir}/roads/quarantine")
+    assert bad.count() == graphs.malformed_road_lines(spark, odd).count() > 0
+    with pytest.raises(ValueError, match="malformed road line"):
+        graphs.road_edges_job(spark, odd, f"{work_dir}/strict", fail_on_malformed=True)
+
+    graphs.distances_job(spark.createDataFrame([(1, 0.0), (2, 1.5), (3, None)], "id long, dist double"), f"{work_dir}/paths")
+    assert [x.rstrip("\t") for x in lines("paths")] == ["1\t0.0", "2\t1.5", "3"]
+
+
+def test_long_rows_are_not_broadcast(spark, monkeypatch):
+    from sparktally import session
+
+    few = spark.createDataFrame([("x" * 500,), (None,)], "word string")
+    hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    assert hinted(session.broadcast_if_small(few)) and hinted(session.broadcast_if_small(few.limit(0)))
+    assert not hinted(session.broadcast_if_small(few, 1))
+    monkeypatch.setattr(session, "BROADCAST_BYTE_LIMIT", 400)
+    assert not hinted(session.broadcast_if_small(few))
