@@ -1,10 +1,18 @@
 """Cross-entropy difference: how much a text reads like a target domain.
 
-Two n-gram models over one vocabulary, one of the target texts and one of the
-whole corpus, give every token of a document a loss each. The mean difference
-is low for texts that the target model finds easier than the background model
-does. Tokens are letters and other signs folded into ``2 ** SIGN_BITS`` kinds,
-so a model's size is fixed and its counts sharpen as the corpus grows.
+Two models of word pairs over one vocabulary, one of the target texts and one
+of the whole corpus, give every word of a document a loss each. The mean
+difference is low for texts that the target model finds easier than the
+background model does.
+
+A text is a ring: one edge sign stands before its first word and after its
+last. Every word then comes before another as often as it occurs, so the loss
+of a text, the sum of ``log(c(before) + S) - log(c(before, word) + S * p(word))``,
+stays the same when each pair takes the first term of its own ``word``. A pair's
+loss follows from its count and its word's, and pairs are looked up by one join.
+
+A document is part of the corpus. The background model leaves its own words out
+when it scores it; otherwise every rare word would look expected.
 """
 
 from __future__ import annotations
@@ -13,87 +21,113 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.llm import tables
-from sparktally.llm.words import chunks
+from sparktally.llm.words import Words, mix, text_words
+from sparktally.session import checkpointed
 
-ORDER = 4
-SIGN_BITS = 5
-#: Weight, in tokens, of the shorter context's estimate.
+#: Weight, in words, of the estimate that ignores the word before.
 SMOOTHING = 4.0
+#: No task gets more than about one in so many rows for the sake of one key.
+SLICES = 20_000
+MODELS = ("target", "background")
 
-_SIGNS = 1 << SIGN_BITS
-_SIGN = np.full(256, 31, np.int32)  # other signs; 0 stands before a text's start
-for _k, _chars in enumerate((b" \t\r", b"\n", b".,;:!?'\"()-", b"0123456789"), 27):
-    _SIGN[list(_chars)] = _k
-for _letter in range(26):
-    _SIGN[[65 + _letter, 97 + _letter]] = _letter + 1
-_SIGN[128:] = 1 + np.arange(128) % 26  # bytes of other letters share the letters' kinds
+_EDGE = np.uint64(1)
 
 
-def grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each byte, the code of it and the ``ORDER - 1`` before it in its text."""
-    sign = _SIGN[data]
-    code = sign.copy()
-    place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-    for back in range(1, ORDER):
-        code[back:] += np.where(place[back:] >= back, sign[:-back], 0) << (SIGN_BITS * back)
-    return code
+def pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text index, word and pair hash of every word and closing edge, in order."""
+    first = words.first()
+    filled = np.flatnonzero(np.diff(first))
+    word = np.insert(words.hash, first[filled + 1], _EDGE)
+    doc = np.insert(words.doc, first[filled + 1], filled)
+    return doc, word, mix(np.roll(word, 1) * np.uint64(0x9FB21C651E98DF25) + word)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        total = np.zeros(_SIGNS**ORDER, np.int64)
-        for _, _, data, bounds in chunks(batch.column(0)):
-            total += np.bincount(grams(data, bounds), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"gram": seen.astype(np.int32), "n": total[seen]})
+        for _, _, words in text_words(batch.column(0)):
+            _, word, pair = pairs(words)
+            pair, at, n = np.unique(pair, return_index=True, return_counts=True)
+            yield pa.record_batch({"pair": pair.view(np.int64), "word": word[at].view(np.int64), "n": n})
 
 
-def count_grams(texts: DataFrame) -> np.ndarray:
-    """How often each n-gram occurs in the ``text`` column; a table of fixed size."""
-    counted = texts.select("text").mapInArrow(_count, "gram int, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(_SIGNS**ORDER)
-    total[counted["gram"].to_numpy()] = counted["n"].to_numpy()
-    return total
+def _per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, _, words in text_words(batch.column(2)):
+            doc, word, pair = pairs(words)
+            _, which, own = np.unique(mix(word + doc.astype(np.uint64)), return_inverse=True, return_counts=True)
+            size = np.bincount(doc, minlength=words.texts)
+            _, at, n = np.unique(mix(pair + doc.astype(np.uint64)), return_index=True, return_counts=True)
+            order = np.argsort(at)
+            at, n = at[order], n[order]
+            # A text without words has one row that counts nothing.
+            empty = np.flatnonzero(np.diff(words.first()) == 0)
+            none = np.zeros(len(empty), np.int64)
+            take = pa.array(np.concatenate([doc[at], empty]) + row)
+            yield pa.record_batch({
+                "row": batch.column(0).take(take), "doc_id": batch.column(1).take(take),
+                "pair": np.concatenate([pair[at], mix(empty.astype(np.uint64))]).view(np.int64),
+                "n": np.concatenate([n, none]), "own": np.concatenate([own[which[at]], none]), "size": np.concatenate([size[doc[at]], none]),
+            })
+
+
+def count_pairs(documents: DataFrame, target: DataFrame) -> DataFrame:
+    """``pair, word, target, background``: how often each word pair occurs in either."""
+    counted = [
+        texts.select("text").mapInArrow(_count, "pair bigint, word bigint, n bigint")
+        .select("pair", "word", *((F.col("n") if name == side else F.lit(0).cast("bigint")).alias(name) for name in MODELS))
+        for side, texts in zip(MODELS, (target, documents), strict=True)
+    ]
+    return counted[0].unionByName(counted[1]).groupBy("pair").agg(F.min("word").alias("word"), *(F.sum(m).alias(m) for m in MODELS))
+
+
+def _spread_join(rows: DataFrame, by: str, facts: DataFrame, key: str, sizes: DataFrame, total: int, how: str = "inner") -> DataFrame:
+    """Join ``facts`` to ``rows``; rows of a frequent key are dealt over several tasks by ``by``.
+
+    ``sizes`` has the ``background`` count of every key, out of ``total``.
+    """
+    copies = F.ceil(F.col("background") * SLICES / F.lit(max(total, SLICES)))
+    # At most SLICES keys can be this frequent.
+    frequent = F.broadcast(sizes.where(copies > 1).select(key, copies.alias("copies")))
+    rows = rows.join(frequent, key, "left").withColumn("slice", F.coalesce(F.pmod(F.xxhash64(by), "copies"), F.lit(0))).drop("copies")
+    facts = facts.join(frequent, key, "left").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("copies", F.lit(1)) - 1)))
+    return rows.join(facts.drop("copies"), [key, "slice"], how).drop("slice")
 
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Loss in nats of the last sign of every n-gram, smoothed by shorter contexts."""
-    chance = np.full(_SIGNS, 1 / _SIGNS)
-    for order in range(1, ORDER + 1):
-        seen = counts.reshape(-1, _SIGNS**order).sum(0).reshape(-1, _SIGNS)
-        shorter = np.tile(chance.reshape(-1, _SIGNS), (max(1, len(seen) * _SIGNS // chance.size), 1))
-        chance = (seen + SMOOTHING * shorter) / (seen.sum(1, keepdims=True) + SMOOTHING)
-    return -np.log(chance).ravel().astype(np.float32)
+def _loss(pair: Column, word: Column, total: Column, kinds: int) -> Column:
+    """A pair's part of its text's loss in nats, from the counts of a model."""
+    chance = (word + SMOOTHING / max(kinds, 1)) / (total + SMOOTHING)
+    return F.log(word + SMOOTHING) - F.log(pair + SMOOTHING * chance)
 
 
 def score_domain(documents: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, target_loss, background_loss, score`` of every row.
 
-    Both frames need ``text``. Losses are means per token and ``score`` is
-    their difference: below 0, the text is closer to ``target`` than to
-    ``documents`` as a whole. Texts that are NULL or empty score 0.
+    Both frames need ``text``. ``n_tokens`` counts words. Losses are means per
+    word, the end of the text counted as one, and ``score`` is their
+    difference: below 0, the text is closer to ``target`` than to
+    the other ``documents``. Texts that are NULL or without words score 0.
     """
-    models = documents.sparkSession.sparkContext.broadcast((losses(count_grams(target)), losses(count_grams(documents))))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, stop, data, bounds in chunks(batch.column(1)):
-                code, n = grams(data, bounds), np.diff(bounds)
-                means = []
-                for loss in models.value:
-                    total = np.concatenate([[0], np.cumsum(loss[code], dtype=np.float64)])
-                    means.append((total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(n, 1))
-                yield pa.record_batch({
-                    "doc_id": batch.column(0).slice(row, stop - row), "n_tokens": n,
-                    "target_loss": means[0], "background_loss": means[1], "score": means[0] - means[1],
-                })
-
-    ddl = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double"
-    return documents.select("doc_id", "text").mapInArrow(run, ddl)
+    counts = checkpointed(count_pairs(documents, target))
+    words = checkpointed(counts.groupBy("word").agg(*(F.sum(m).alias(m) for m in MODELS)))
+    kinds, *totals = words.agg(F.count("*"), *(F.coalesce(F.sum(m), F.lit(0)) for m in MODELS)).first()
+    known = _spread_join(counts, "pair", words.select("word", *(F.col(m).alias(f"{m}_word") for m in MODELS)), "word", words, totals[1])
+    target_loss = _loss(F.col("target"), F.col("target_word"), F.lit(totals[0]), kinds)
+    known = known.select("pair", target_loss.alias("target_loss"), "background", "background_word")
+
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    rows = rows.mapInArrow(_per_text, "row bigint, doc_id bigint, pair bigint, n bigint, own bigint, size bigint")
+    found = _spread_join(rows, "row", known, "pair", counts, totals[1], "left")
+    others = _loss(F.col("background") - F.col("n"), F.col("background_word") - F.col("own"), totals[1] - F.col("size"), kinds)
+    means = [
+        (F.coalesce(F.sum(F.col("n") * loss), F.lit(0.0)) / F.greatest(F.max("size"), F.lit(1))).alias(f"{m}_loss")
+        for m, loss in zip(MODELS, (F.col("target_loss"), others), strict=True)
+    ]
+    scored = found.groupBy("row", "doc_id").agg(F.greatest(F.max("size") - 1, F.lit(0)).alias("n_tokens"), *means)
+    return scored.select("doc_id", "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
 
 
 def document_domain_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,28 +1,43 @@
 import math
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from sparktally.llm import domain_scores as ds
 
 
-def test_losses_are_normalised_and_equal_a_plain_model():
-    text = b"the cat sat on the mat. the end"
-    codes = ds.grams(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
-    loss = ds.losses(np.bincount(codes, minlength=32**4).astype(float))
-    assert np.allclose(np.exp(-loss.reshape(-1, 32).astype(float)).sum(1), 1, atol=1e-4)
-    signs = [0, 0, 0] + [int(ds._SIGN[b]) for b in text]
-    seen = [Counter(tuple(signs[i - k : i + 1]) for i in range(3, len(signs))) for k in range(4)]
-
-    def chance(gram):
-        if not gram:
-            return 1 / 32
-        same = sum(n for g, n in seen[len(gram) - 1].items() if g[:-1] == gram[:-1])
-        return (seen[len(gram) - 1][gram] + 4 * chance(gram[1:])) / (same + 4)
-
-    for i in range(3, len(signs)):
-        assert loss[codes[i - 3]] == pytest.approx(-math.log(chance(tuple(signs[i - 3 : i + 1]))), rel=1e-4)
+def plain_loss(text, texts, kinds):
+    """Mean loss of one text under a plain model of word pairs."""
+    ring = lambda t: ["", *t.split(), ""]
+    pairs = Counter(p for t in texts for p in zip(ring(t), ring(t)[1:]))
+    words = Counter(w for t in texts for w in ring(t)[1:])
+    total = 0.0
+    for before, word in zip(ring(text), ring(text)[1:]):
+        chance = (words[word] + 4 / kinds) / (words.total() + 4)
+        total -= math.log((pairs[before, word] + 4 * chance) / (words[before] + 4))
+    return total / (len(text.split()) + 1)
+
+
+@pytest.mark.parametrize("slices", [5, 20_000])
+def test_losses_equal_a_plain_model(documents, monkeypatch, slices):
+    monkeypatch.setattr(ds, "SLICES", slices)
+    rows = ["the cat sat on the mat", "the end", "the the the the", "Ünder the mat"] * 3
+    target = ["the cat ran", "a mat"]
+    kinds = len({w for t in rows + target for w in t.split()}) + 1
+    got = ds.score_domain(documents(rows), documents(target)).collect()
+    assert sorted(r["doc_id"] for r in got) == list(range(12))
+    for r in got:
+        text = rows[r["doc_id"]]
+        assert r["n_tokens"] == len(text.split())
+        assert r["target_loss"] == pytest.approx(plain_loss(text, target, kinds))
+        assert r["background_loss"] == pytest.approx(plain_loss(text, rows[:r["doc_id"]] + rows[r["doc_id"] + 1 :], kinds))
+
+
+def test_words_of_the_same_letter_kinds_differ(documents):
+    # Both words fold to the same letters when bytes from 128 up share 26 kinds.
+    same = "а", "ъ"
+    got = {r["doc_id"]: r["score"] for r in ds.score_domain(documents([*same, "Word", "word"]), documents([same[0], "word"])).collect()}
+    assert got[0] < got[1] and got[3] < got[2]
 
 
 def test_target_like_texts_score_lower(spark, documents):
