@@ -40,6 +40,8 @@ ASIDE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header "
     "menu modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored widget".split()
 )
+#: Words that name an article's own head when inside of it.
+HEADER_WORDS = {"header"}
 MAX_LINK_SHARE = 0.5
 #: Rules of up to so many hosts are sent to the pages; those of more are joined by a shuffle.
 BROADCAST_HOSTS = 20_000
@@ -161,20 +163,39 @@ def match_trees(a: str, b: str) -> dict[int, int]:
     return pairs
 
 
-def content_region(tree: str) -> tuple[list[bool], list[bool]]:
-    """For each node, whether nothing above names it as an aside, and whether an article holds it."""
-    good, inside = [], []
+def content_region(tree: str, chars: dict[int, int]) -> tuple[list[bool], list[bool]]:
+    """For each node, whether no aside holds it, and whether an article does.
+
+    ``chars`` is the length of each node's own text. A name does not make an
+    aside of a part that encloses the article, which is when its articles hold
+    at least as much text as all that is outside of it and of other asides.
+    """
+    parents, named, inside = [], [], []
     for node in tree.split("|"):
         parent, _, label = node.partition(":")
         above = int(parent)
         name, *words = label.split() or [""]
         article = above >= 0 and inside[above]
-        aside = (name in ASIDE_TAGS and not (name == "header" and article)) or bool(ASIDE_WORDS & set(words))
-        if name in ("body", "html", "article", "main"):
-            aside = False
-        good.append((above < 0 or good[above]) and not aside)
+        marks = (ASIDE_WORDS - HEADER_WORDS if article else ASIDE_WORDS) & set(words)
+        aside = (name in ASIDE_TAGS and not (name == "header" and article)) or bool(marks)
+        parents.append(above)
+        named.append(aside and name not in ("body", "html", "article", "main"))
         inside.append(article or name in ("article", "main"))
-    return good, inside
+
+    def outside_asides() -> list[bool]:
+        good: list[bool] = []
+        for above, aside in zip(parents, named, strict=True):
+            good.append((above < 0 or good[above]) and not aside)
+        return good
+
+    good = outside_asides()
+    plain = sum(chars.get(k, 0) for k, g in enumerate(good) if g)
+    articles = [chars.get(k, 0) * i for k, i in enumerate(inside)]
+    for k in range(len(parents) - 1, 0, -1):
+        articles[parents[k]] += articles[k]
+    # What is inside a named part is not plain, so plain text is all outside of it.
+    named = [aside and (i or not held or held < plain) for aside, i, held in zip(named, inside, articles, strict=True)]
+    return outside_asides(), inside
 
 
 def _host(url: str | None) -> str:
@@ -226,7 +247,7 @@ def content_nodes(facts: list[dict]) -> dict[str, list[int]]:
     content = {k for k, (n, low, high, chars, links) in merged.items() if not (telling and n > 1 and low == high) and links <= MAX_LINK_SHARE * chars}
     out = {}
     for tree in ranked:
-        good, inside = content_region(tree)
+        good, inside = content_region(tree, {f["node"]: f["chars"] for f in facts if f["tree"] == tree})
         nodes = [f["node"] for f in facts if f["tree"] == tree and good[f["node"]]]
         # Where the page marks its article, that is the content, headings that never vary included.
         out[tree] = [n for n in nodes if inside[n]] or [n for n in nodes if where[tree](n) in content]

@@ -30,3 +30,16 @@ def test_trees_align_in_order():
     labels = lambda tree: [n.partition(":")[2] for n in tree.split("|")]
     assert {labels(b)[y] for y in pairs} == {"", "div", "p", "ul", "li"}
     assert all(labels(a)[x] == labels(b)[y] for y, x in pairs.items())
+
+
+def texts(spark, pages):
+    rows = [(i, f"https://{host}/{i}", html) for i, (host, html) in enumerate(pages)]
+    got = mt.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [r["text"] for r in sorted(got, key=lambda r: r["page_id"])]
+
+
+def test_names_around_and_inside_an_article_do_not_drop_it(spark):
+    layout = "<nav>Menu {0}</nav><div class='layout has-sidebar'><article><p>Story {0}</p></article><div class='sidebar'>Side {0}</div></div>"
+    head = "<article><header class='entry-header'><h1>Head {0}</h1></header><p>Text {0}</p><div class='share'>Share {0}</div></article>"
+    pages = [("layout.example", layout.format(i)) for i in range(3)] + [("head.example", head.format(i)) for i in range(3)]
+    assert texts(spark, pages) == [f"Story {i}" for i in range(3)] + [f"Head {i}\nText {i}" for i in range(3)]
