@@ -242,9 +242,15 @@ def content_nodes(facts: list[dict]) -> dict[str, list[int]]:
     for f in facts:
         slot = merged.setdefault(where[f["tree"]](f["node"]), [0, f["low"], f["high"], 0, 0])
         slot[:] = slot[0] + f["pages"], min(slot[1], f["low"]), max(slot[2], f["high"]), slot[3] + f["chars"], slot[4] + f["links"]
-    # Only where something varies does a constant text tell the template from the content.
-    telling = any(s[1] != s[2] for s in merged.values())
-    content = {k for k, (n, low, high, chars, links) in merged.items() if not (telling and n > 1 and low == high) and links <= MAX_LINK_SHARE * chars}
+    # A constant text is template only where other texts vary among the very pages that hold it.
+    holders, texts = defaultdict(set), defaultdict(set)
+    for f in facts:
+        slot = where[f["tree"]](f["node"])
+        holders[slot].add(f["tree"])
+        texts[f["tree"]].add((slot, f["low"], f["high"]))
+    vary = {t for t, found in texts.items() if any(low != high for _, low, high in found)}
+    telling = {k: bool(held & vary) or len({frozenset(texts[t]) for t in held}) > 1 for k, held in holders.items()}
+    content = {k for k, (n, low, high, chars, links) in merged.items() if not (telling[k] and n > 1 and low == high) and links <= MAX_LINK_SHARE * chars}
     out = {}
     for tree in ranked:
         good, inside = content_region(tree, {f["node"]: f["chars"] for f in facts if f["tree"] == tree})

@@ -43,3 +43,9 @@ def test_names_around_and_inside_an_article_do_not_drop_it(spark):
     head = "<article><header class='entry-header'><h1>Head {0}</h1></header><p>Text {0}</p><div class='share'>Share {0}</div></article>"
     pages = [("layout.example", layout.format(i)) for i in range(3)] + [("head.example", head.format(i)) for i in range(3)]
     assert texts(spark, pages) == [f"Story {i}" for i in range(3)] + [f"Head {i}\nText {i}" for i in range(3)]
+
+
+def test_copies_of_a_page_of_its_own_shape_keep_their_story(spark):
+    copy = "<table><tr><td>Same story</td></tr></table>"
+    pages = [("copies.example", f"<div>Foot</div><p>Story {i}</p>") for i in range(4)] + [("copies.example", copy)] * 2
+    assert texts(spark, pages) == [f"Story {i}" for i in range(4)] + ["Same story"] * 2
