@@ -5,8 +5,9 @@ tree; the trees of a host are aligned by simple tree matching, the largest
 order-preserving match of their nodes. An aligned node whose text is the same
 on every page belongs to the template, one whose text varies is a slot filled
 per page. Slots are content unless they sit in a part that its element or class
-names as navigation, advert, form and so on, or consist mostly of links. On
-pages that mark their article, its slots are the content.
+names as navigation, advert, form and so on, or consist mostly of links. Inside
+a marked article links do not count against a slot, nor does a constant text
+that only some of the articles have.
 
 Texts are compared by their smallest and largest hash, so a host of any size
 reduces to a few rows per template before its trees meet.
@@ -250,14 +251,17 @@ def content_nodes(facts: list[dict]) -> dict[str, list[int]]:
         texts[f["tree"]].add((slot, f["low"], f["high"]))
     vary = {t for t, found in texts.items() if any(low != high for _, low, high in found)}
     telling = {k: bool(held & vary) or len({frozenset(texts[t]) for t in held}) > 1 for k, held in holders.items()}
-    content = {k for k, (n, low, high, chars, links) in merged.items() if not (telling[k] and n > 1 and low == high) and links <= MAX_LINK_SHARE * chars}
-    out = {}
-    for tree in ranked:
-        good, inside = content_region(tree, {f["node"]: f["chars"] for f in facts if f["tree"] == tree})
-        nodes = [f["node"] for f in facts if f["tree"] == tree and good[f["node"]]]
-        # Where the page marks its article, that is the content, headings that never vary included.
-        out[tree] = [n for n in nodes if inside[n]] or [n for n in nodes if where[tree](n) in content]
-    return out
+    regions = {t: content_region(t, {f["node"]: f["chars"] for f in facts if f["tree"] == t}) for t in ranked}
+    marked = sum(trees[t] for t in ranked if any(regions[t][1]))
+
+    def is_content(node: int, tree: str) -> bool:
+        slot, (good, inside) = where[tree](node), regions[tree]
+        n, low, high, chars, links = merged[slot]
+        template = telling[slot] and n > 1 and low == high
+        # An article may repeat a text or consist of links; what all articles share is template still.
+        return good[node] and (not template or (inside[node] and n < marked)) and (inside[node] or links <= MAX_LINK_SHARE * chars)
+
+    return {t: [f["node"] for f in facts if f["tree"] == t and is_content(f["node"], t)] for t in ranked}
 
 
 def _induce(rows: pa.Table) -> pa.Table:

@@ -49,3 +49,10 @@ def test_copies_of_a_page_of_its_own_shape_keep_their_story(spark):
     copy = "<table><tr><td>Same story</td></tr></table>"
     pages = [("copies.example", f"<div>Foot</div><p>Story {i}</p>") for i in range(4)] + [("copies.example", copy)] * 2
     assert texts(spark, pages) == [f"Story {i}" for i in range(4)] + ["Same story"] * 2
+
+
+def test_an_article_mark_adds_to_the_template_decision(spark):
+    cards = "<div><p>Long story {0} in a plain part</p></div><div class='related'><article><a href='/'>Teaser {0}</a></article></div>"
+    notice = "<article><p>Text {0}</p><div>All rights reserved</div></article>"
+    pages = [("cards.example", cards.format(i)) for i in range(3)] + [("notice.example", notice.format(i)) for i in range(3)]
+    assert texts(spark, pages) == [f"Long story {i} in a plain part" for i in range(3)] + [f"Text {i}" for i in range(3)]
