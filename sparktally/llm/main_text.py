@@ -9,8 +9,9 @@ names as navigation, advert, form and so on, or consist mostly of links. Inside
 a marked article links do not count against a slot, nor does a constant text
 that only some of the articles have.
 
-Texts are compared by their smallest and largest hash, so a host of any size
-reduces to a few rows per template before its trees meet.
+Texts are compared by their smallest and largest hash, so equal trees reduce to
+one row per node. Each tree is aligned on its own with the commonest of its
+host, so a host with many different trees is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,10 +20,13 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sparktally.llm import tables
 from sparktally.session import broadcast_if_small, checkpointed
@@ -44,8 +48,6 @@ ASIDE_WORDS = set(
 #: Words that name an article's own head when inside of it.
 HEADER_WORDS = {"header"}
 MAX_LINK_SHARE = 0.5
-#: Rules of up to so many hosts are sent to the pages; those of more are joined by a shuffle.
-BROADCAST_HOSTS = 20_000
 
 _TAG = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[!?/][^>]*>)", re.S
@@ -203,86 +205,99 @@ def _host(url: str | None) -> str:
     return re.sub(r"^(?:[a-zA-Z][\w+.-]*:)?//", "", url or "").split("/")[0].split("?")[0].split("#")[0].lower()
 
 
-_SLOTS = "host string, tree string, node int, pages bigint, low bigint, high bigint, chars bigint, links bigint"
+def _hash(*parts: object) -> int:
+    return int.from_bytes(blake2b(repr(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Facts about each node's text, summed over the pages of a batch."""
-    from zlib import crc32
+_FACTS = pa.schema([
+    ("host", pa.string()), ("shape", pa.int64()), ("tree", pa.string()),
+    *((name, pa.int64()) for name in ("node", "pages", "low", "high", "chars", "links")),
+])
+_PLACES = pa.schema([
+    ("host", pa.string()), ("good", pa.bool_()), ("inside", pa.bool_()), ("varies", pa.bool_()),
+    *((name, pa.int64()) for name in ("shape", "node", "slot", "pages", "low", "high", "chars", "links", "texts", "marked")),
+])
+_BLOCKS = pa.list_(pa.struct([("node", pa.int64()), ("text", pa.string())]))
 
+
+def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Facts about each node's text, summed over the pages of a batch; the first node's row has the tree."""
     for batch in batches:
-        found: dict[tuple[str, str, int], list[int]] = {}
+        found: dict[tuple[str, int, str | None, int], list[int]] = {}
         for url, page in zip(batch.column(0), batch.column(1), strict=True):
             tree, blocks = parse(page.as_py() or "")
             texts, links = defaultdict(list), Counter()
+            texts[0] = []
             for node, text, linked in blocks:
                 texts[node].append(text)
                 links[node] += linked
-            for node, parts in texts.items() or {0: []}.items():
+            host, shape = _host(url.as_py()), _hash(tree)
+            for node, parts in texts.items():
                 text = "\n".join(parts)
                 mark = crc32(text.encode("utf-8", "replace"))
-                fact = found.setdefault((_host(url.as_py()), tree, node), [0, mark, mark, 0, 0])
+                fact = found.setdefault((host, shape, None if node else tree, node), [0, mark, mark, 0, 0])
                 fact[:] = fact[0] + 1, min(fact[1], mark), max(fact[2], mark), fact[3] + len(text), fact[4] + links[node]
-        rows = [(*key, *fact) for key, fact in found.items()]
-        if rows:
-            yield pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], names=[c.split()[0] for c in _SLOTS.split(", ")]).cast(
-                pa.schema([(c.split()[0], {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64()}[c.split()[1]]) for c in _SLOTS.split(", ")])
-            )
-
-
-def content_nodes(facts: list[dict]) -> dict[str, list[int]]:
-    """For each tree of a host, the nodes whose text is content."""
-    trees: Counter = Counter()
-    for f in facts:
-        trees[f["tree"]] = max(trees[f["tree"]], f["pages"])
-    ranked = sorted(trees, key=lambda t: (-trees[t], t))
-    where, merged = {}, {}
-    for tree in ranked:
-        aligned = match_trees(ranked[0], tree)
-        where[tree] = lambda node, t=tree, to=aligned: to.get(node, (t, node))
-    for f in facts:
-        slot = merged.setdefault(where[f["tree"]](f["node"]), [0, f["low"], f["high"], 0, 0])
-        slot[:] = slot[0] + f["pages"], min(slot[1], f["low"]), max(slot[2], f["high"]), slot[3] + f["chars"], slot[4] + f["links"]
+        if found:
+            rows = [(*key, *fact) for key, fact in found.items()]
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _FACTS, strict=True)], schema=_FACTS)
+
+
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align each tree with its host's commonest: a row per node with text, and its slot."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            tree, shape, facts = row["tree"], row["shape"], row["facts"]
+            aligned = match_trees(row["commonest"], tree)
+            good, inside = content_region(tree, {f["node"]: f["chars"] for f in facts})
+            slots = {f["node"]: aligned.get(f["node"], -1) for f in facts}
+            texts = _hash(*sorted((slots[f["node"]], f["node"] if slots[f["node"]] < 0 else 0, f["low"]) for f in facts))
+            varies = any(f["low"] != f["high"] for f in facts)
+            marked = max(f["pages"] for f in facts) if any(inside) else 0
+            yield pa.RecordBatch.from_pylist([
+                f | {"host": row["host"], "shape": shape, "slot": slots[f["node"]], "good": good[f["node"]], "inside": inside[f["node"]],
+                     "varies": varies, "texts": texts, "marked": 0 if f["node"] else marked}
+                for f in facts
+            ], schema=_PLACES)
+
+
+def content_nodes(pages: DataFrame) -> DataFrame:
+    """``host, shape, nodes``: for each tree of a host, the nodes whose text is content."""
+    facts = pages.select("url", "html").mapInArrow(_facts, from_arrow_schema(_FACTS)).groupBy("host", "shape", "node").agg(
+        F.max("tree").alias("tree"), F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.sum("chars").alias("chars"), F.sum("links").alias("links"),
+    )
+    fact = F.struct("node", "pages", "low", "high", "chars", "links")
+    shapes = checkpointed(facts.groupBy("host", "shape").agg(F.max("tree").alias("tree"), F.max("pages").alias("pages"), F.collect_list(fact).alias("facts")))
+    commonest = shapes.groupBy("host").agg(F.min_by("tree", F.struct(-F.col("pages"), "tree")).alias("commonest"))
+    trees = shapes.join(broadcast_if_small(commonest), "host").select("host", "shape", "tree", "facts", "commonest")
+    places = checkpointed(trees.repartition("host", "shape").mapInArrow(_place, from_arrow_schema(_PLACES)))
+
+    # A node that aligns with nothing is a slot of its own tree alone.
+    slots = places.where("slot >= 0").groupBy("host", "slot").agg(
+        *(F.sum(c).alias(f"all_{c}") for c in ("pages", "chars", "links")), F.min("low").alias("all_low"), F.max("high").alias("all_high"),
+        (F.max("varies") | (F.min("texts") != F.max("texts"))).alias("telling"),
+    )
+    hosts = places.groupBy("host").agg(F.sum("marked").alias("articles"))
+    joined = places.join(broadcast_if_small(slots), ["host", "slot"], "left").join(broadcast_if_small(hosts), "host")
+    n, low, high, chars, links = (F.coalesce(f"all_{c}", c) for c in ("pages", "low", "high", "chars", "links"))
     # A constant text is template only where other texts vary among the very pages that hold it.
-    holders, texts = defaultdict(set), defaultdict(set)
-    for f in facts:
-        slot = where[f["tree"]](f["node"])
-        holders[slot].add(f["tree"])
-        texts[f["tree"]].add((slot, f["low"], f["high"]))
-    vary = {t for t, found in texts.items() if any(low != high for _, low, high in found)}
-    telling = {k: bool(held & vary) or len({frozenset(texts[t]) for t in held}) > 1 for k, held in holders.items()}
-    regions = {t: content_region(t, {f["node"]: f["chars"] for f in facts if f["tree"] == t}) for t in ranked}
-    marked = sum(trees[t] for t in ranked if any(regions[t][1]))
-
-    def is_content(node: int, tree: str) -> bool:
-        slot, (good, inside) = where[tree](node), regions[tree]
-        n, low, high, chars, links = merged[slot]
-        template = telling[slot] and n > 1 and low == high
-        # An article may repeat a text or consist of links; what all articles share is template still.
-        return good[node] and (not template or (inside[node] and n < marked)) and (inside[node] or links <= MAX_LINK_SHARE * chars)
-
-    return {t: [f["node"] for f in facts if f["tree"] == t and is_content(f["node"], t)] for t in ranked}
-
-
-def _induce(rows: pa.Table) -> pa.Table:
-    keep = content_nodes(rows.to_pylist())
-    rules = pa.array([[{"tree": t, "nodes": n} for t, n in keep.items()]], pa.list_(pa.struct([("tree", pa.string()), ("nodes", pa.list_(pa.int32()))])))
-    return pa.table({"host": rows["host"][:1], "rules": rules})
-
-
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[str, dict[str, set[int]]] = {}
+    template = F.coalesce("telling", "varies") & (n > 1) & (low == high)
+    # An article may repeat a text or consist of links; what all articles share is template still.
+    content = (~template | (F.col("inside") & (n < F.col("articles")))) & (F.col("inside") | (links <= MAX_LINK_SHARE * chars))
+    return joined.where(F.col("good") & content).groupBy("host", "shape").agg(F.collect_list("node").alias("nodes"))
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for url, page, rules in zip(*(batch.column(k) for k in (1, 2, 3)), strict=True):
-            host = _host(url.as_py())
-            if host not in known:
-                known[host] = {r["tree"]: set(r["nodes"]) for r in rules.as_py()}
+        hosts, shapes, texts = [], [], []
+        for url, page in zip(batch.column(1), batch.column(2), strict=True):
             tree, blocks = parse(page.as_py() or "")
-            keep = known[host][tree]
-            texts.append("\n".join(text for node, text, _ in blocks if node in keep))
+            hosts.append(_host(url.as_py()))
+            shapes.append(_hash(tree))
+            texts.append([{"node": node, "text": text} for node, text, _ in blocks])
         yield pa.record_batch({
-            "page_id": batch.column(0), "url": batch.column(1), "text": pa.array(texts, pa.string()), "n_chars": pa.array(map(len, texts), pa.int64()),
+            "page_id": batch.column(0), "url": batch.column(1), "host": pa.array(hosts, pa.string()),
+            "shape": pa.array(shapes, pa.int64()), "blocks": pa.array(texts, _BLOCKS),
         })
 
 
@@ -292,16 +307,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Blocks are joined by line breaks, white space within one is a blank. NULL
     html gives an empty text. Pages without a URL count as one host.
     """
-    facts = pages.select("url", "html").mapInArrow(_slots, _SLOTS).groupBy("host", "tree", "node").agg(
-        F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"), F.sum("chars").alias("chars"), F.sum("links").alias("links")
-    )
-    rules = checkpointed(facts.groupBy("host").applyInArrow(_induce, "host string, rules array<struct<tree:string,nodes:array<int>>>"))
-    rules = broadcast_if_small(rules, BROADCAST_HOSTS)
-    host = F.lower(F.regexp_replace(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//", ""))
-    rows = pages.select("page_id", "url", "html", F.regexp_extract(host, r"^[^/?#]*", 0).alias("host"))
-    return rows.join(rules, "host", "left").select("page_id", "url", "html", "rules").mapInArrow(
-        _extract, "page_id bigint, url string, text string, n_chars bigint"
-    )
+    rules = broadcast_if_small(checkpointed(content_nodes(pages)))
+    blocks = "page_id bigint, url string, host string, shape bigint, blocks array<struct<node:bigint,text:string>>"
+    read = pages.select("page_id", "url", "html").mapInArrow(_read, blocks).join(rules, ["host", "shape"], "left")
+    kept = F.filter("blocks", lambda b: F.array_contains("nodes", b["node"]))
+    text = F.coalesce(F.when(F.col("nodes").isNotNull(), F.array_join(F.transform(kept, lambda b: b["text"]), "\n")), F.lit(""))
+    return read.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,3 +56,14 @@ def test_an_article_mark_adds_to_the_template_decision(spark):
     notice = "<article><p>Text {0}</p><div>All rights reserved</div></article>"
     pages = [("cards.example", cards.format(i)) for i in range(3)] + [("notice.example", notice.format(i)) for i in range(3)]
     assert texts(spark, pages) == [f"Long story {i} in a plain part" for i in range(3)] + [f"Text {i}" for i in range(3)]
+
+
+def test_each_tree_of_a_host_is_one_row_with_its_own_rules(spark):
+    shape = lambda i: "".join(f"<p>Part {i}.{k}</p>" if i >> k & 1 else f"<ul><li>Item {i}.{k}</ul>" for k in range(7))
+    rows = [(f"https://many.example/{i}", f"<div>Foot</div>{shape(i)}") for i in range(128)]
+    rules = mt.content_nodes(spark.createDataFrame(rows, "url string, html string")).collect()
+    # Neighbours of one label share a node: 1 to 7 runs that start with either label.
+    assert len(rules) == len({r["shape"] for r in rules}) == 14
+    assert max(len(r["nodes"]) for r in rules) <= 7
+    got = texts(spark, [("many.example", html) for _, html in rows])
+    assert all("Foot" not in text and text.count(f" {i}.") == 7 for i, text in enumerate(got))
