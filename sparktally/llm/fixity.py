@@ -24,12 +24,13 @@ FANOUT = 16
 _START, _BREAK = "WARC/1.0\r\n", "\r\n"
 
 
-def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", damage: Column | None = None) -> None:
+def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", damage: Column | None = None, lost: Column | None = None) -> None:
     """Write ``page_id, url, html`` as gzipped WARC files, ``volume=N`` folders under ``path``.
 
     Rows keep their order by id within a volume; NULL html is an empty record.
-    ``damage`` replaces the html that is stored without changing the header,
-    which is how a test makes a faulty replica.
+    ``damage`` replaces the html that is stored without changing the header, and
+    records where ``lost`` is true are left out, which is how a test makes a
+    faulty replica.
     """
     html = F.coalesce("html", F.lit(""))
     total = pages.agg(F.sum(F.octet_length(html))).first()[0] or 0
@@ -41,7 +42,8 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
     lines = [F.concat(F.lit(f"{name}: "), value, F.lit(_BREAK)) for name, value in header]
     record = F.concat(F.lit(_START), *lines, F.lit(_BREAK), html if damage is None else F.coalesce(damage, html))
     volume = F.pmod(F.xxhash64("page_id"), F.lit(total // VOLUME_BYTES + 1))
-    rows = pages.select(volume.alias("volume"), "page_id", F.xxhash64("url", "html").alias("tie"), record.alias("value"))
+    kept = pages if lost is None else pages.where(~F.coalesce(lost, F.lit(False)))
+    rows = kept.select(volume.alias("volume"), "page_id", F.xxhash64("url", "html").alias("tie"), record.alias("value"))
     rows = rows.repartition("volume").sortWithinPartitions("volume", "page_id", "tie").select("volume", "value")
     # A record ends with two line breaks, which the text writer puts after each row.
     rows.write.partitionBy("volume").option("lineSep", 2 * _BREAK).option("compression", "gzip").text(path)
@@ -86,6 +88,8 @@ def audit(replica: DataFrame, other: DataFrame) -> DataFrame:
 
     Both frames come from :func:`read_records`. ``state`` is ``changed``, or
     ``missing`` and ``added`` for records that ``other`` lacks or has more.
+    A record that only moved, as others before it changed their length, is shared.
+    ``start`` is the offset in ``replica``, for added records that in ``other``.
     """
     replica, other = checkpointed(replica), checkpointed(other)
     trees = merkle_tree(replica), merkle_tree(other)
@@ -101,12 +105,34 @@ def audit(replica: DataFrame, other: DataFrame) -> DataFrame:
         differ = checkpointed(both.where(~F.col("a").eqNullSafe(F.col("b"))).select("volume", "node"))
     inside = [
         r.withColumn("node", F.floor(F.col("start") / RANGE_BYTES)).join(differ, ["volume", "node"], "left_semi")
-        .select("volume", "start", F.struct("hash", "record_id").alias(name))
-        for r, name in ((replica, "a"), (other, "b"))
+        .select("volume", "start", "record_id", "hash", F.lit(side).alias("side"))
+        for r, side in ((replica, "a"), (other, "b"))
     ]
-    both = inside[0].join(inside[1], ["volume", "start"], "full").where(~F.col("a.hash").eqNullSafe(F.col("b.hash")))
+    return _unshared(inside[0].unionByName(inside[1]))
+
+
+def _unshared(records: DataFrame) -> DataFrame:
+    """Match the records of both sides by id and hash, then by id, then by offset; see :func:`audit`."""
+    at = [F.min(F.when(F.col("side") == side, F.col("start"))).alias(side) for side in "ab"]
+    one_side = F.min("side") == F.max("side")
+    # What lies in place is settled first, so that only moved records are numbered.
+    moved = records.groupBy("volume", "start", "record_id", "hash").agg(F.min("side").alias("side"), one_side.alias("alone")).where("alone").drop("alone")
+    # Records may repeat: the first of one side matches the first of the other, and so on.
+    nth = F.row_number().over(Window.partitionBy("volume", "record_id", "hash", "side").orderBy("start"))
+    left = moved.withColumn("nth", nth).groupBy("volume", "record_id", "hash", "nth").agg(
+        F.min("start").alias("start"), F.min("side").alias("side"), one_side.alias("alone")
+    ).where("alone")
+    # A record whose id is lost can only be matched by its offset.
+    left = left.withColumn("lost_id", F.when(F.col("record_id") == "", F.struct("side", "start")))
+    nth = F.row_number().over(Window.partitionBy("volume", "record_id", "lost_id", "side").orderBy("start"))
+    named = left.withColumn("nth", nth).groupBy("volume", "record_id", "lost_id", "nth").agg(*at)
+    single = F.col("a").isNull() | F.col("b").isNull()
+    least = F.min(F.when(single, F.col("record_id"))).over(Window.partitionBy("volume", "start"))
+    named = named.withColumn("start", F.coalesce("a", "b")).withColumn("pair", F.when(single & (least == ""), F.lit("")).otherwise(F.col("record_id")))
+    place = named.groupBy("volume", "start", "pair", F.when(F.col("pair") != "", F.col("nth")).alias("nth"))
+    found = place.agg(F.min("a").alias("a"), F.min("b").alias("b"), F.max("record_id").alias("record_id"))
     state = F.when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "added").otherwise("changed")
-    return both.select("volume", "start", F.coalesce("a.record_id", "b.record_id").alias("record_id"), state.alias("state"))
+    return found.select("volume", "start", "record_id", state.alias("state"))
 
 
 def audit_replicas(spark: SparkSession, path: str, other: str) -> DataFrame:

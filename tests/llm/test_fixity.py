@@ -31,3 +31,27 @@ def test_missing_records(spark):
     assert {(r["record_id"], r["state"]) for r in fixity.audit(whole, part).collect()} == {(f"r{k}", "missing") for k in range(30, 40)}
     assert fixity.audit(whole, whole.limit(0)).count() == 40
     assert fixity.audit(whole.limit(0), whole.limit(0)).count() == 0
+
+
+def test_damage_that_moves_later_records_is_located(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(fixity, "RANGE_BYTES", 2000)
+    rows = [(i, f"http://h/{i}", f"<p>page {i}</p>" + "x" * (i % 90)) for i in range(300)] + [(None, None, "same")] * 3
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    fixity.write_warc(pages, f"{work_dir}/a")
+    # Damage made up for the test: one record lost, one cut short, one made longer.
+    damage = F.when(F.col("page_id") == 50, F.lit("<p>")).when(F.col("page_id") == 90, F.concat("html", F.lit("more")))
+    fixity.write_warc(pages, f"{work_dir}/b", damage=damage, lost=F.col("page_id") == 20)
+    state = lambda a, b: {(r["record_id"], r["state"]) for r in fixity.audit_replicas(spark, f"{work_dir}/{a}", f"{work_dir}/{b}").collect()}
+    changed = {("urn:page:50", "changed"), ("urn:page:90", "changed")}
+    assert state("a", "b") == changed | {("urn:page:20", "missing")}
+    assert state("b", "a") == changed | {("urn:page:20", "added")}
+
+
+def test_records_without_a_readable_id_match_by_offset(spark):
+    kind = "volume int, start bigint, size bigint, record_id string, hash string"
+    whole = spark.createDataFrame([(0, 0, 9, "r0", "h0"), (0, 9, 9, "r1", "h1")], kind)
+    # A header made up for the test whose id cannot be read.
+    torn = spark.createDataFrame([(0, 0, 9, "r0", "h0"), (0, 9, 9, "", "h2")], kind)
+    assert [tuple(r) for r in fixity.audit(whole, torn).collect()] == [(0, 9, "r1", "changed")]
+    other = spark.createDataFrame([(0, 0, 9, "r0", "h0"), (0, 9, 9, "r2", "h2")], kind)
+    assert {tuple(r) for r in fixity.audit(whole, other).collect()} == {(0, 9, "r1", "missing"), (0, 9, "r2", "added")}
