@@ -373,10 +373,19 @@ def near_duplicates(documents: DataFrame, percent: int = THRESHOLD_PERCENT) -> D
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents``, all columns, less all but the smallest id of each group."""
-    groups = near_duplicates(documents)
-    dropped = broadcast_if_small(checkpointed(groups.where("doc_id <> component_id").select("doc_id").distinct()))
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    """The rows of ``documents``, all columns, less all but one row of each group.
+
+    The row of smallest id stays; rows without an id come last. Rows are told
+    apart by their place, not their id, so ``documents`` must give them in the
+    same order whenever it is read, as files do.
+    """
+    placed = documents.withColumn("_row", F.monotonically_increasing_id())
+    groups = near_duplicates(placed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    members = checkpointed(groups.join(placed.select("_row", "doc_id"), "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    dropped = broadcast_if_small(checkpointed(members.select("_row").join(kept, "_row", "left_anti")))
+    return placed.join(dropped, "_row", "left_anti").select(documents.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,3 +65,11 @@ def test_light_sets_that_link_share_a_subset():
         assert jj.subset_count(n) >= 1
         for t in range(n, 100 * n // 75 + 1):
             assert jj.least_overlap(t) <= n
+
+
+def test_one_row_of_each_group_stays(documents):
+    copy, other = (" ".join(f"{c}{k}" for k in range(50)) for c in "wv")
+    # Copies share an id or have none, and another text has the id of a dropped copy.
+    rows = [(7, copy), (3, copy), (3, copy), (None, copy), (7, other), (None, other), (None, None), (None, None)]
+    got = sorted(map(tuple, jj.drop_near_duplicates(documents(rows)).collect()), key=str)
+    assert got == sorted([(3, copy), (7, other), (None, None), (None, None)], key=str)
