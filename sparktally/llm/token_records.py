@@ -4,7 +4,7 @@ Every text becomes one sequence of token ids, framed as
 
     length of the data      unsigned 64-bit
     checksum of the length  unsigned 32-bit
-    data                    the ids, unsigned 32-bit each
+    data                    the ids, unsigned 16-bit each, or 32-bit for large vocabularies
     checksum of the data    unsigned 32-bit
 
 all little-endian. Checksums are CRC-32C, rotated and offset ("masked") so that
@@ -24,6 +24,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import cache, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,14 +40,14 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Id written after the tokens of every text.
 END_ID = 0
 #: Bytes read from a file at once, and bytes of a file that one reading task gets together.
-READ_BYTES, SPREAD_BYTES = 4 << 20, 64 << 20
+READ_BYTES, SPREAD_BYTES = 4 << 20, 16 << 20
 #: Distinct words whose ids a worker keeps; beyond them it starts afresh.
 CACHED_WORDS = 2_000_000
 
 _POLYNOMIAL, _ONES = np.uint32(0x82F63B78), np.uint32(0xFFFFFFFF)
 _MASK_DELTA = np.uint32(0xA282EAD8)
-#: Words of four bytes around the data of a record: its length and both checksums.
-_HEAD, _FRAME = 3, 4
+#: 16-bit values before the data of a record, and in all around it: its length and both checksums.
+_HEAD, _FRAME = 6, 8
 
 
 @cache
@@ -67,45 +68,63 @@ def _advance(register: np.ndarray, level: int) -> np.ndarray:
     return np.bitwise_xor.reduce([table[k][(register >> np.uint32(8 * k)) & np.uint32(255)] for k in range(4)])
 
 
-def masked_checksums(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Masked CRC-32C of runs of 32-bit words, ``counts`` (at least 1) words each.
+def _before_start() -> int:
+    """The word that takes a register from 0 to its starting value, all ones."""
+    register = int(_ONES)
+    for _ in range(32):
+        register = ((register ^ int(_POLYNOMIAL)) << 1 | 1) if register >> 31 else register << 1
+    return register
+
+
+def masked_checksums(halves: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Masked CRC-32C of runs of 16-bit values, ``counts`` of them each.
 
     The checksum is linear, so neighbouring words are folded together level by
     level, all runs at once.
     """
-    values, left = words.copy(), counts
-    first = np.cumsum(left) - left
-    values[first] ^= _ONES
-    level = 0
+    # A leading zero adds nothing and makes each run even.
+    odd = counts % 2
+    first = np.cumsum(counts + odd + 2) - counts - odd - 2
+    data = np.zeros(len(halves) + odd.sum() + 2 * len(counts), np.uint16)
+    start = _before_start()
+    data[first + odd], data[first + odd + 1] = start & 0xFFFF, start >> 16
+    data[np.arange(len(halves)) + np.repeat(first + odd + 2 - np.cumsum(counts) + counts, counts)] = halves
+    values, left, level = data.view(np.uint32), (counts + odd) // 2 + 1, 0
     while len(left) and left.max() > 1:
-        # A leading zero adds nothing and makes each run even.
+        first = np.cumsum(left) - left
         values = np.insert(values, first[left % 2 == 1], np.uint32(0))
         values = _advance(values[0::2], level) ^ values[1::2]
         left = (left + 1) // 2
-        first = np.cumsum(left) - left
         level += 1
     crc = _advance(values, 0) ^ _ONES
     return ((crc >> np.uint32(15)) | (crc << np.uint32(17))) + _MASK_DELTA
 
 
 def frame(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The records of ``counts`` ids each, one after the other, as 32-bit words."""
+    """The records of ``counts`` ids each, one after the other, as 16-bit values.
+
+    ``ids`` are unsigned 16-bit or 32-bit numbers.
+    """
+    halves, counts = ids.view(np.uint16), counts * (ids.itemsize // 2)
     first = np.cumsum(counts + _FRAME) - counts - _FRAME
-    out = np.zeros(len(ids) + _FRAME * len(counts), np.uint32)
-    size = np.stack([(counts * 4) & 0xFFFFFFFF, (counts * 4) >> 32], axis=1).astype(np.uint32)
-    out[first], out[first + 1] = size.T
-    out[first + 2] = masked_checksums(size.ravel(), np.full(len(counts), 2))
-    out[np.arange(len(ids)) + np.repeat(_FRAME * np.arange(len(counts)) + _HEAD, counts)] = ids
-    out[first + _HEAD + counts] = masked_checksums(ids, counts)
+    out = np.zeros(len(halves) + _FRAME * len(counts), np.uint16)
+    size = (2 * counts).astype(np.uint64).view(np.uint16)
+    checks = masked_checksums(size, np.full(len(counts), 4)), masked_checksums(halves, counts)
+    for k, part in enumerate([*size.reshape(-1, 4).T, *checks[0].view(np.uint16).reshape(-1, 2).T]):
+        out[first + k] = part
+    out[np.arange(len(halves)) + np.repeat(_FRAME * np.arange(len(counts)) + _HEAD, counts)] = halves
+    for k, part in enumerate(checks[1].view(np.uint16).reshape(-1, 2).T):
+        out[first + _HEAD + counts + k] = part
     return out
 
 
-def unframe(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def unframe(halves: np.ndarray, counts: np.ndarray, kind: type) -> np.ndarray:
     """The ids of adjoining records; undoes :func:`frame` and checks every checksum."""
-    first = np.cumsum(counts + _FRAME) - counts - _FRAME
-    ids = words[np.arange(counts.sum()) + np.repeat(_FRAME * np.arange(len(counts)) + _HEAD, counts)]
-    if len(words) != len(ids) + _FRAME * len(counts) or not np.array_equal(frame(ids, counts), words):
-        raise ValueError(f"damaged record among {len(first)} records")
+    per_id = np.dtype(kind).itemsize // 2
+    at = np.arange(counts.sum() * per_id) + np.repeat(_FRAME * np.arange(len(counts)) + _HEAD, counts * per_id)
+    ids = halves[at].view(kind)
+    if not np.array_equal(frame(ids, counts), halves):
+        raise ValueError(f"damaged record among {len(counts)} records")
     return ids
 
 
@@ -127,11 +146,12 @@ class TextEncoder:
         parts = json.loads(model)
         split = parts.get("pre_tokenizer") or {}
         self.cuts = not parts.get("normalizer") and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+        self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self._forget()
 
     def _forget(self) -> None:
         self.known, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.ids = np.zeros(0, self.kind)
 
     def _pieces(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """First byte of every piece of the texts that ``bounds`` cuts ``data`` into."""
@@ -146,10 +166,10 @@ class TextEncoder:
 
     def _learn(self, texts: list[str], hashes: np.ndarray) -> None:
         """Encode texts that are not known yet, ``hashes`` ascending."""
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        size = np.array([len(e) for e in found])
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
         first = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.concatenate([self.ids, *(np.array(e.ids, np.uint32) for e in found)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), self.kind, size.sum())])
         at = np.searchsorted(self.known, hashes)
         self.known, self.first, self.size = (np.insert(a, at, b) for a, b in ((self.known, hashes), (self.first, first), (self.size, size)))
 
@@ -160,7 +180,8 @@ class TextEncoder:
         hashes, at, which = np.unique(words_of(data, np.array([0, len(data)])).span_hash(start, end), return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS or (not self.cuts and len(self.known)):
             self._forget()
-        new = ~np.isin(hashes, self.known, assume_unique=True)
+        place = np.searchsorted(self.known, hashes)
+        new = np.append(self.known, np.uint64(0))[place] != hashes
         if new.any():
             whole = data.tobytes()
             spans = zip(start[at[new]].tolist(), end[at[new]].tolist(), strict=True)
@@ -170,7 +191,7 @@ class TextEncoder:
         total = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.arange(total[-1]) + np.repeat(first - total[:-1], size)]
         ends = total[np.searchsorted(start, bounds)]
-        return np.insert(ids, ends[1:], np.uint32(END_ID)), np.diff(ends) + 1
+        return np.insert(ids, ends[1:], END_ID), np.diff(ends) + 1
 
 
 @lru_cache(maxsize=1)
@@ -190,7 +211,7 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and not folder.startswith("file://") else folder)
 
 
-_INDEX = "doc_id bigint, part int, file string, place bigint, before bigint, n_tokens bigint"
+_INDEX = "doc_id bigint, part int, file string, place bigint, size bigint, before bigint, n_tokens bigint"
 
 
 def write_sequences(documents: DataFrame, path: str, tokenizer: str) -> None:
@@ -218,11 +239,11 @@ def write_sequences(documents: DataFrame, path: str, tokenizer: str) -> None:
                         out = store.open_output_stream(f"{base}/{name}")
                     ids, counts = _encoder(model.value).encode(data, bounds)
                     out.write(frame(ids, counts).tobytes())
-                    sizes = 4 * (counts + _FRAME)
+                    sizes = ids.itemsize * counts + 2 * _FRAME
                     yield pa.record_batch({
                         "doc_id": batch.column(0).slice(row, stop - row),
                         "part": np.full(len(counts), part, np.int32), "file": pa.array([name] * len(counts)),
-                        "place": place + np.cumsum(sizes) - sizes, "before": before + np.cumsum(counts) - counts, "n_tokens": counts,
+                        "place": place + np.cumsum(sizes) - sizes, "size": sizes, "before": before + np.cumsum(counts) - counts, "n_tokens": counts,
                     })
                     place += int(sizes.sum())
                     before += int(counts.sum())
@@ -259,9 +280,8 @@ def fetch(index: DataFrame, path: str) -> DataFrame:
         store, base = _open(folder)
         name = file = None
         for batch in batches:
-            place, counts = (batch.column(c).to_numpy() for c in ("place", "n_tokens"))
+            place, sizes, counts = (batch.column(c).to_numpy() for c in ("place", "size", "n_tokens"))
             names = batch.column("file").to_pylist()
-            sizes = 4 * (counts + _FRAME)
             row = 0
             while row < len(names):
                 stop, total = row + 1, int(sizes[row])
@@ -272,7 +292,8 @@ def fetch(index: DataFrame, path: str) -> DataFrame:
                     if file:
                         file.close()
                     name, file = names[row], store.open_input_file(f"{base}/{names[row]}")
-                ids = unframe(np.frombuffer(file.read_at(total, int(place[row])), np.uint32), counts[row:stop])
+                kind = np.uint16 if sizes[row] == 2 * (counts[row] + _FRAME) else np.uint32
+                ids = unframe(np.frombuffer(file.read_at(total, int(place[row])), np.uint16), counts[row:stop], kind).astype(np.uint32)
                 ends = np.concatenate([[0], np.cumsum(4 * counts[row:stop])])
                 data = pa.Array.from_buffers(pa.large_binary(), stop - row, [None, pa.py_buffer(ends), pa.py_buffer(ids)])
                 yield pa.record_batch({
@@ -282,15 +303,16 @@ def fetch(index: DataFrame, path: str) -> DataFrame:
         if file:
             file.close()
 
-    return index.select("doc_id", "file", "place", "n_tokens", "start").mapInArrow(run, "doc_id bigint, start bigint, ids binary")
+    return index.select("doc_id", "file", "place", "size", "n_tokens", "start").mapInArrow(run, "doc_id bigint, start bigint, ids binary")
 
 
 def read_sequences(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, ids`` of every record that :func:`write_sequences` wrote; see :func:`fetch`."""
-    # Only index rows move, so that no task reads more than a few stretches of the files.
+    # Only index rows move. There are as many tasks as the files have stretches, since few index rows stand for much data.
+    index = read_index(spark, path)
+    tasks = (index.agg(F.sum("size")).first()[0] or 0) // SPREAD_BYTES + 1
     stretch = F.floor(F.col("place") / SPREAD_BYTES)
-    index = read_index(spark, path).repartition("file", stretch).sortWithinPartitions("file", "place")
-    return fetch(index, path)
+    return fetch(index.repartition(tasks, "file", stretch).sortWithinPartitions("file", "place"), path)
 
 
 def document_token_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def test_checksums_equal_the_plain_algorithm():
     assert plain_crc32c(b"123456789") == 0xE3069283
     rng = np.random.default_rng(1)
     counts = np.array([1, 2, 3, 7, 8, 64, 101, 1])
-    words = rng.integers(0, 1 << 32, counts.sum(), dtype=np.uint32)
+    words = rng.integers(0, 1 << 16, counts.sum(), dtype=np.uint16)
     want = []
     for part in np.split(words, np.cumsum(counts)[:-1]):
         crc = plain_crc32c(part.tobytes())
@@ -75,12 +75,16 @@ def test_shuffled_reads_and_damage(spark, documents, work_dir, tokenizer):
     got = tr.fetch(some, work_dir).collect()
     assert [r["doc_id"] for r in got] == order != sorted(order)
     assert all(np.frombuffer(r["ids"], np.uint32).tolist() == plain_ids(tokenizer, texts[r["doc_id"]]) for r in got)
-    words = tr.frame(np.arange(9, dtype=np.uint32), np.array([4, 5]))
-    for place in range(len(words)):
-        bad = words.copy()
-        bad[place] ^= 1 << 7
-        with pytest.raises(ValueError, match="damaged"):
-            tr.unframe(bad, np.array([4, 5]))
+    for kind in (np.uint16, np.uint32):
+        counts, ids = np.array([4, 5]), np.arange(9, dtype=kind)
+        record = tr.frame(ids, counts)
+        assert tr.unframe(record, counts, kind).tolist() == ids.tolist()
+        assert bytes(record[:4]) == (4 * ids.itemsize).to_bytes(8, "little")
+        for place in range(len(record)):
+            bad = record.copy()
+            bad[place] ^= 1 << 7
+            with pytest.raises(ValueError, match="damaged"):
+                tr.unframe(bad, counts, kind)
 
 
 def test_odd_tables(spark, work_dir, tokenizer):
