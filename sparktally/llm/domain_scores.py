@@ -3,7 +3,8 @@
 Two models of word pairs over one vocabulary, one of the target texts and one
 of the whole corpus, give every word of a document a loss each. The mean
 difference is low for texts that the target model finds easier than the
-background model does.
+background model does. The vocabulary holds the words of the target; all others
+count as one unknown word, of which the target model knows nothing.
 
 A text is a ring: one edge sign stands before its first word and after its
 last. Every word then comes before another as often as it occurs, so the loss
@@ -21,67 +22,95 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.llm import tables
-from sparktally.llm.words import Words, mix, text_words
+from sparktally.llm.words import Words, text_words
 from sparktally.session import checkpointed
 
 #: Weight, in words, of the estimate that ignores the word before.
 SMOOTHING = 4.0
+#: Most words that the vocabulary holds, the commonest ones of the target.
+VOCABULARY = 1_000_000
+#: Most different pairs that are sent to the texts; with more, the texts' pairs move to them.
+LARGEST_TABLE = 2_000_000
 #: No task gets more than about one in so many rows for the sake of one key.
 SLICES = 20_000
 MODELS = ("target", "background")
 
-_EDGE = np.uint64(1)
+_EDGE, _UNKNOWN, _FIRST = range(3)
 
 
-def pairs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text index, word and pair hash of every word and closing edge, in order."""
+def _vocabulary(target: DataFrame) -> np.ndarray:
+    """Hashes of the target's words, ascending."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, words in text_words(batch.column(0)):
+                word, n = np.unique(words.hash, return_counts=True)
+                yield pa.record_batch({"word": word.view(np.int64), "n": n})
+
+    counts = target.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    kept = counts.orderBy(F.col("n").desc(), "word").limit(VOCABULARY).select("word")
+    return np.sort(kept.toArrow().column(0).to_numpy().view(np.uint64))
+
+
+def pairs(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text index, word and pair number of every word and closing edge, in order."""
+    place = np.searchsorted(known, words.hash)
+    number = np.where(np.append(known, np.uint64(0))[place] == words.hash, place + _FIRST, _UNKNOWN)
     first = words.first()
     filled = np.flatnonzero(np.diff(first))
-    word = np.insert(words.hash, first[filled + 1], _EDGE)
+    word = np.insert(number, first[filled + 1], _EDGE)
     doc = np.insert(words.doc, first[filled + 1], filled)
-    return doc, word, mix(np.roll(word, 1) * np.uint64(0x9FB21C651E98DF25) + word)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, words in text_words(batch.column(0)):
-            _, word, pair = pairs(words)
-            pair, at, n = np.unique(pair, return_index=True, return_counts=True)
-            yield pa.record_batch({"pair": pair.view(np.int64), "word": word[at].view(np.int64), "n": n})
-
-
-def _per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, _, words in text_words(batch.column(2)):
-            doc, word, pair = pairs(words)
-            _, which, own = np.unique(mix(word + doc.astype(np.uint64)), return_inverse=True, return_counts=True)
-            size = np.bincount(doc, minlength=words.texts)
-            _, at, n = np.unique(mix(pair + doc.astype(np.uint64)), return_index=True, return_counts=True)
-            order = np.argsort(at)
-            at, n = at[order], n[order]
-            # A text without words has one row that counts nothing.
-            empty = np.flatnonzero(np.diff(words.first()) == 0)
-            none = np.zeros(len(empty), np.int64)
-            take = pa.array(np.concatenate([doc[at], empty]) + row)
-            yield pa.record_batch({
-                "row": batch.column(0).take(take), "doc_id": batch.column(1).take(take),
-                "pair": np.concatenate([pair[at], mix(empty.astype(np.uint64))]).view(np.int64),
-                "n": np.concatenate([n, none]), "own": np.concatenate([own[which[at]], none]), "size": np.concatenate([size[doc[at]], none]),
-            })
-
-
-def count_pairs(documents: DataFrame, target: DataFrame) -> DataFrame:
-    """``pair, word, target, background``: how often each word pair occurs in either."""
+    return doc, word, np.roll(word, 1) * (len(known) + _FIRST) + word
+
+
+def _count(known: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, words in text_words(batch.column(0)):
+                pair, n = np.unique(pairs(words, known.value)[2], return_counts=True)
+                yield pa.record_batch({"pair": pair, "n": n})
+
+    return run
+
+
+def _per_text(known: Broadcast):
+    """Each text's different pairs, with how often it has the pair, its word, and words at all."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, _, words in text_words(batch.column(2)):
+                doc, word, pair = pairs(words, known.value)
+                kinds = len(known.value) + _FIRST
+                _, which, own = np.unique(doc * kinds + word, return_inverse=True, return_counts=True)
+                size = np.bincount(doc, minlength=words.texts)
+                order = np.lexsort((pair, doc))
+                new = np.flatnonzero((np.diff(doc[order], prepend=-1) != 0) | (np.diff(pair[order], prepend=-1) != 0))
+                at, n = order[new], np.diff(np.append(new, len(order)))
+                # A text without words has one row that counts nothing.
+                empty = np.flatnonzero(np.diff(words.first()) == 0)
+                none = np.zeros(len(empty), np.int64)
+                take = pa.array(np.concatenate([doc[at], empty]) + row)
+                yield pa.record_batch({
+                    "row": batch.column(0).take(take), "doc_id": batch.column(1).take(take), "pair": np.concatenate([pair[at], none]),
+                    "n": np.concatenate([n, none]), "own": np.concatenate([own[which[at]], none]), "size": np.concatenate([size[doc[at]], none]),
+                })
+
+    return run
+
+
+def count_pairs(documents: DataFrame, target: DataFrame, known: Broadcast) -> DataFrame:
+    """``pair, target, background``: how often each word pair occurs in either."""
     counted = [
-        texts.select("text").mapInArrow(_count, "pair bigint, word bigint, n bigint")
-        .select("pair", "word", *((F.col("n") if name == side else F.lit(0).cast("bigint")).alias(name) for name in MODELS))
+        texts.select("text").mapInArrow(_count(known), "pair bigint, n bigint")
+        .select("pair", *((F.col("n") if name == side else F.lit(0).cast("bigint")).alias(name) for name in MODELS))
         for side, texts in zip(MODELS, (target, documents), strict=True)
     ]
-    return counted[0].unionByName(counted[1]).groupBy("pair").agg(F.min("word").alias("word"), *(F.sum(m).alias(m) for m in MODELS))
+    return counted[0].unionByName(counted[1]).groupBy("pair").agg(*(F.sum(m).alias(m) for m in MODELS))
 
 
 def _spread_join(rows: DataFrame, by: str, facts: DataFrame, key: str, sizes: DataFrame, total: int, how: str = "inner") -> DataFrame:
@@ -111,16 +140,21 @@ def score_domain(documents: DataFrame, target: DataFrame) -> DataFrame:
     difference: below 0, the text is closer to ``target`` than to
     the other ``documents``. Texts that are NULL or without words score 0.
     """
-    counts = checkpointed(count_pairs(documents, target))
+    vocabulary = _vocabulary(target)
+    known = documents.sparkSession.sparkContext.broadcast(vocabulary)  # at most VOCABULARY numbers
+    counts = checkpointed(count_pairs(documents, target, known).withColumn("word", F.col("pair") % (len(vocabulary) + _FIRST)))
     words = checkpointed(counts.groupBy("word").agg(*(F.sum(m).alias(m) for m in MODELS)))
     kinds, *totals = words.agg(F.count("*"), *(F.coalesce(F.sum(m), F.lit(0)) for m in MODELS)).first()
-    known = _spread_join(counts, "pair", words.select("word", *(F.col(m).alias(f"{m}_word") for m in MODELS)), "word", words, totals[1])
+    table = counts.join(F.broadcast(words.select("word", *(F.col(m).alias(f"{m}_word") for m in MODELS))), "word")
     target_loss = _loss(F.col("target"), F.col("target_word"), F.lit(totals[0]), kinds)
-    known = known.select("pair", target_loss.alias("target_loss"), "background", "background_word")
+    table = table.select("pair", target_loss.alias("target_loss"), "background", "background_word")
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    rows = rows.mapInArrow(_per_text, "row bigint, doc_id bigint, pair bigint, n bigint, own bigint, size bigint")
-    found = _spread_join(rows, "row", known, "pair", counts, totals[1], "left")
+    rows = rows.mapInArrow(_per_text(known), "row bigint, doc_id bigint, pair bigint, n bigint, own bigint, size bigint")
+    if counts.count() <= LARGEST_TABLE:
+        found = rows.join(F.broadcast(table), "pair", "left")
+    else:
+        found = _spread_join(rows, "row", table, "pair", counts, totals[1], "left")
     others = _loss(F.col("background") - F.col("n"), F.col("background_word") - F.col("own"), totals[1] - F.col("size"), kinds)
     means = [
         (F.coalesce(F.sum(F.col("n") * loss), F.lit(0.0)) / F.greatest(F.max("size"), F.lit(1))).alias(f"{m}_loss")

@@ -8,7 +8,7 @@ from sparktally.llm import domain_scores as ds
 
 def plain_loss(text, texts, kinds):
     """Mean loss of one text under a plain model of word pairs."""
-    ring = lambda t: ["", *t.split(), ""]
+    texts, ring = list(texts), lambda t: ["", *t.split(), ""]
     pairs = Counter(p for t in texts for p in zip(ring(t), ring(t)[1:]))
     words = Counter(w for t in texts for w in ring(t)[1:])
     total = 0.0
@@ -18,19 +18,23 @@ def plain_loss(text, texts, kinds):
     return total / (len(text.split()) + 1)
 
 
-@pytest.mark.parametrize("slices", [5, 20_000])
-def test_losses_equal_a_plain_model(documents, monkeypatch, slices):
+@pytest.mark.parametrize(("table", "slices"), [(100, 5), (0, 5), (0, 20_000)])
+def test_losses_equal_a_plain_model(documents, monkeypatch, table, slices):
+    monkeypatch.setattr(ds, "LARGEST_TABLE", table)
     monkeypatch.setattr(ds, "SLICES", slices)
     rows = ["the cat sat on the mat", "the end", "the the the the", "Ünder the mat"] * 3
     target = ["the cat ran", "a mat"]
-    kinds = len({w for t in rows + target for w in t.split()}) + 1
+    # Words that the target lacks are one unknown word.
+    known = {w for t in target for w in t.split()}
+    kinds = len(known) + 2
+    fold = lambda text: " ".join(w if w in known else "?" for w in text.split())
     got = ds.score_domain(documents(rows), documents(target)).collect()
     assert sorted(r["doc_id"] for r in got) == list(range(12))
     for r in got:
         text = rows[r["doc_id"]]
         assert r["n_tokens"] == len(text.split())
-        assert r["target_loss"] == pytest.approx(plain_loss(text, target, kinds))
-        assert r["background_loss"] == pytest.approx(plain_loss(text, rows[:r["doc_id"]] + rows[r["doc_id"] + 1 :], kinds))
+        assert r["target_loss"] == pytest.approx(plain_loss(fold(text), target, kinds))
+        assert r["background_loss"] == pytest.approx(plain_loss(fold(text), map(fold, rows[:r["doc_id"]] + rows[r["doc_id"] + 1 :]), kinds))
 
 
 def test_words_of_the_same_letter_kinds_differ(documents):
