@@ -16,10 +16,12 @@ links. The join is exact and runs in four steps.
    boundary is the size up to which subsets cost less than scanning.
 3. *Stars.* In every list each document is compared with one pivot only, so a
    group of thousands of near copies falls together in linear work.
-4. *Rest.* Pairs of a list that are still in different groups are all compared,
-   which makes the result exact. Every set carries a short parity sketch from
-   which the least possible difference of two sets follows, so the join itself
-   turns away almost all pairs that do not link, before they become rows.
+4. *Rest.* The sets of a list that are still in different groups are compared
+   inside the task that holds the list, in blocks, which makes the result exact.
+   Every set carries a short parity sketch from which the least possible
+   difference of two sets follows. A block first hands on a pair only if it would
+   join two groups, so at most one for each of its sets. Once those pairs have
+   been settled, few are left that sketches cannot rule out, and all are looked at.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ THRESHOLD_PERCENT = 75
 LARGEST_LIGHT = 12
 #: Each star must leave at most this share of the open pairs, else all are compared.
 STAR_GAIN = 0.5
+#: Sets of one list that are compared at once; longer lists are cut into blocks.
+BLOCK_SETS = 2048
 SKETCH_LONGS = 16
 SKETCH = [f"s{k}" for k in range(SKETCH_LONGS)]
 
@@ -305,6 +309,70 @@ def _may_link(percent: int) -> Column:
     return sized & (differ * (100 + percent) <= (n + m) * (100 - percent))
 
 
+def _candidates(percent: int, joining: bool):
+    """Pairs ``a, b`` of different groups that may link, out of every block.
+
+    With ``joining``, sets that a pair has joined count as one group from then on.
+    """
+
+    def pairs(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        node, n, grp, side = (block[c].to_numpy() for c in ("node", "n", "grp", "side"))
+        sketch = np.stack([block[c].to_numpy().view(np.uint64) for c in SKETCH], axis=1)
+        grp = np.unique(grp, return_inverse=True)[1]
+        # A block of two parts compares sets of one with those of the other.
+        two = side.min() != side.max()
+        for k in range(len(node) - 1):
+            others = np.flatnonzero(grp[k + 1 :] != grp[k]) + k + 1
+            if two:
+                others = others[side[others] != side[k]]
+            others = others[(n[others] * 100 >= n[k] * percent) & (n[k] * 100 >= n[others] * percent)]
+            if not len(others):
+                continue
+            differ = np.bitwise_count(sketch[others] ^ sketch[k]).sum(axis=1, dtype=np.int64)
+            near = differ * (100 + percent) <= (n[others] + n[k]) * (100 - percent)
+            others, differ = others[near], differ[near]
+            if joining and len(others):
+                # The closest set of each group.
+                order = np.argsort(differ, kind="stable")
+                joined, first = np.unique(grp[others[order]], return_index=True)
+                others = others[order[first]]
+                grp[np.isin(grp, joined)] = grp[k]
+            yield np.full(len(others), node[k]), node[others]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def compare(rows: pa.Table, last: bool) -> Iterator[pa.RecordBatch]:
+            key, block = rows["key"].to_numpy(), rows["block"].to_numpy()
+            cuts = np.flatnonzero((key[1:] != key[:-1]) | (block[1:] != block[:-1])) + 1
+            cuts = np.concatenate([[0], cuts, [len(key)] if last else []]).astype(int)
+            found = [pair for a, z in itertools.pairwise(cuts) for pair in pairs(rows.slice(a, z - a).combine_chunks())]
+            held[:] = rows.slice(cuts[-1]).to_batches()
+            if found:
+                a, b = (np.concatenate(side) for side in zip(*found, strict=True))
+                yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+        for batch in batches:
+            if batch.num_rows:
+                yield from compare(pa.Table.from_batches([*held, batch]), False)
+        if held:
+            yield from compare(pa.Table.from_batches(held), True)
+
+    return run
+
+
+def _compared(rows: DataFrame, percent: int, joining: bool) -> DataFrame:
+    """Distinct pairs of :func:`_candidates` among rows ``key, members, node, n, grp`` and sketch."""
+    parts = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    # Every two parts of a list meet in one block, numbered by both.
+    blocks = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.least(k, "own") * F.col("parts") + F.greatest(k, "own"))
+    rows = rows.withColumn("parts", parts).withColumn("own", own).withColumn("block", F.explode(blocks))
+    rows = rows.select("key", "block", F.col("own").alias("side"), "node", "n", "grp", *SKETCH)
+    dealt = rows.repartition("key", "block").sortWithinPartitions("key", "block")
+    return dealt.mapInArrow(_candidates(percent, joining), "a bigint, b bigint").distinct()
+
+
 def linked_groups(sets: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """``node, grp``: the smallest node reachable by links from each linked node.
 
@@ -315,27 +383,30 @@ def linked_groups(sets: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFram
     lists = lists.join(lists.groupBy("key").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("key"), "key")
     lists = checkpointed(lists.join(sets.select("node", *SKETCH), "node"))
     edges = groups = None
-    before, rest = float("inf"), False
-    while not rest:
+    before, step = float("inf"), "stars"
+    while step != "done":
         grp = F.coalesce("grp", "node") if groups else F.col("node")
         tagged = (lists.join(groups, "node", "left") if groups else lists).withColumn("grp", grp)
         sizes = tagged.groupBy("key", "grp").agg(F.count(F.lit(1)).alias("c"))
         c, cc = F.sum("c"), F.sum(F.col("c") * F.col("c"))
-        mixed = checkpointed(sizes.groupBy("key").agg(((c * c - cc) / 2).alias("open")).where("open > 0"))
+        mixed = sizes.groupBy("key").agg(((c * c - cc) / 2).alias("open"), c.alias("members")).where("open > 0")
+        mixed = checkpointed(mixed)
         left = mixed.agg(F.sum("open")).first()[0]
         if not left:
             break
-        rest, before = left > STAR_GAIN * before, left
-        tagged = checkpointed(tagged.join(mixed.select("key"), "key"))
-        other = F.struct("n", "grp", *SKETCH, "node")
-        if rest:
-            others = tagged.select("key", other.alias("other"))
-            once = F.col("node") < F.col("other.node")
-        else:
+        if step == "stars" and left > STAR_GAIN * before:
+            step = "joining pairs"
+        before = left
+        tagged = checkpointed(tagged.join(mixed.select("key", "members"), "key"))
+        if step == "stars":
+            other = F.struct("n", "grp", *SKETCH, "node")
             others = tagged.groupBy("key").agg(F.min_by(other, F.xxhash64("node", F.lit(left))).alias("other"))
-            once = F.col("node") != F.col("other.node")
-        pairs = tagged.join(others, "key").where(once & (F.col("grp") != F.col("other.grp")) & _may_link(percent))
-        found = _links(pairs.select(F.col("node").alias("a"), F.col("other.node").alias("b")).distinct(), sets, percent)
+            pairs = tagged.join(others, "key").where((F.col("grp") != F.col("other.grp")) & _may_link(percent))
+            pairs = pairs.select(F.col("node").alias("a"), F.col("other.node").alias("b")).distinct()
+        else:
+            pairs = _compared(tagged, percent, step == "joining pairs")
+            step = "all pairs" if step == "joining pairs" else "done"
+        found = _links(pairs, sets, percent)
         edges = checkpointed(edges.unionByName(found) if edges else found)
         groups = checkpointed(connected_components(edges).select(F.col("id").alias("node"), F.col("component").alias("grp")))
     return groups if groups else sets.select("node", F.col("node").alias("grp")).limit(0)
@@ -379,13 +450,14 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     apart by their place, not their id, so ``documents`` must give them in the
     same order whenever it is read, as files do.
     """
-    placed = documents.withColumn("_row", F.monotonically_increasing_id())
-    groups = near_duplicates(placed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    members = checkpointed(groups.join(placed.select("_row", "doc_id"), "_row"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    dropped = broadcast_if_small(checkpointed(members.select("_row").join(kept, "_row", "left_anti")))
-    return placed.join(dropped, "_row", "left_anti").select(documents.columns)
+    row = tables.free_name(documents, "row")
+    placed = documents.withColumn(row, F.monotonically_increasing_id())
+    groups = near_duplicates(placed.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    members = checkpointed(groups.join(placed.select(row, "doc_id"), row))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    dropped = broadcast_if_small(checkpointed(members.select(row).join(kept, row, "left_anti")))
+    return placed.join(dropped, row, "left_anti").select(documents.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,14 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``frame`` has it in any case."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def filter_texts(documents: DataFrame, kept: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows whose text ``kept`` marks, where they lie: nothing is shuffled."""
     place = documents.columns.index("text")

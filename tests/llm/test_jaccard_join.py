@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from sparktally.llm import jaccard_join as jj
@@ -35,8 +37,9 @@ def changed(rng, words, edits):
     return words
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_groups_equal_a_comparison_of_all_pairs(documents, seed):
+@pytest.mark.parametrize(("seed", "block"), [(1, 2048), (2, 2048), (3, 5)])
+def test_groups_equal_a_comparison_of_all_pairs(documents, monkeypatch, seed, block):
+    monkeypatch.setattr(jj, "BLOCK_SETS", block)
     rng = random.Random(seed)
     common = [f"common{k}" for k in range(60)]
     texts = [None, "", " \n\t", "one two", "One  two", "one two three", "a b c d e", "a b c d e f", "x " * 500]
@@ -67,6 +70,27 @@ def test_light_sets_that_link_share_a_subset():
             assert jj.least_overlap(t) <= n
 
 
+def test_blocks_hand_on_few_pairs():
+    rng = np.random.default_rng(4)
+    base = rng.integers(0, 1 << 48, 200)
+    sets = [np.unique(np.concatenate([base[rng.random(200) > 0.02], rng.integers(0, 1 << 48, 3)])) for _ in range(60)]
+    doc, keys = np.repeat(np.arange(60), list(map(len, sets))), np.concatenate(sets).astype(np.uint64)
+    sketch = dict(zip(jj.SKETCH, jj._sketches(60, doc, keys).T, strict=True))
+    node = np.arange(60)
+    rows = {"key": node * 0, "block": node * 0, "side": node * 0, "node": node, "n": np.array(list(map(len, sets))), "grp": node, **sketch}
+    batch = pa.record_batch({c: np.ascontiguousarray(v) for c, v in rows.items()})
+    halves = batch.slice(0, 25), batch.slice(25)
+    assert sum(b.num_rows for b in jj._candidates(75, True)(iter(halves))) == 59
+    assert sum(b.num_rows for b in jj._candidates(75, False)(iter(halves))) == 60 * 59 // 2
+
+
+def test_other_columns_may_have_any_name(spark):
+    text = " ".join(f"w{k}" for k in range(50))
+    rows = [(77, 1, text, "a"), (78, 2, text, "b"), (79, 3, "other", "c")]
+    docs = spark.createDataFrame(rows, "row bigint, doc_id bigint, text string, ROW_ string")
+    assert sorted(map(tuple, jj.drop_near_duplicates(docs).collect())) == [rows[0], rows[2]]
+
+
 def test_one_row_of_each_group_stays(documents):
     copy, other = (" ".join(f"{c}{k}" for k in range(50)) for c in "wv")
     # Copies share an id or have none, and another text has the id of a dropped copy.
