@@ -8,6 +8,7 @@ last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparktally.llm import jaccard_join, mixing, pieces, quality_classifier, quality_rules, tables
 from sparktally.session import new_work_dir
@@ -31,7 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources, up to two passes; none is lost."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    row = tables.free_name(docs, "row")
+    return mixing.mix_sources(docs.select("source", "doc_id", "text", F.struct(*docs.columns).alias(row))).select(f"{row}.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
