@@ -34,3 +34,13 @@ def test_stages_take_empty_and_odd_tables(spark):
         docs = spark.createDataFrame(rows, kind)
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, docs, folder).count() <= 2 * len(rows)
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    names = ["mix_pass", "row", "ROW_", "mix_source", "digest", "node", "component_id"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", *(f"doc_id as {n}" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, folder)
+        assert after.dtypes == docs.dtypes and after.count()
+        assert not after.where(" or ".join(f"{n} <> doc_id" for n in names)).count()
