@@ -14,23 +14,26 @@ returning a partial answer.
 
 When the frontier is small (its size is the count already taken) it is
 broadcast, so the edge table is scanned in place with no shuffle and a
-high-degree vertex costs no more than any other; a large frontier is joined
-with a shuffle, where adaptive execution splits skewed partitions.
+high-degree vertex costs no more than any other. A graph whose frontier may be
+larger has its edges partitioned once, by source and slice, so that those of a
+hot vertex lie in many partitions; in each round, only the frontier moves to them.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparktally.session import BROADCAST_ROW_LIMIT, checkpointed, shuffle_partitions
+from sparktally.session import BROADCAST_ROW_LIMIT, broadcast_if_small, checkpointed, checkpointed_as_dealt, shuffle_partitions
 
 # Rounds between reliable checkpoints of the vertex state. Each round reads
 # the previous state several times, so an uncut plan grows geometrically;
 # copying the cached state out every round keeps plans flat and costs one
 # write of the vertex table.
 CHECKPOINT_EVERY = 1
+# Edges of one vertex are cut up so that a partition holds about this many slices.
+SLICES_PER_PARTITION = 8
 
 
 class NoConvergenceError(RuntimeError):
@@ -71,11 +74,36 @@ class _State:
         old.unpersist()
 
 
-def _offers(state: _State, edges: DataFrame, value: Column) -> DataFrame:
+class _Edges:
+    """Edges ``src, dst, ...`` that every round reads where they lie."""
+
+    def __init__(self, edges: DataFrame, vertex_count: int):
+        self.edges, self.hot = edges, None
+        if vertex_count <= BROADCAST_ROW_LIMIT:
+            return  # every frontier is small
+        parts = shuffle_partitions(edges.sparkSession)
+        share = edges.count() // (SLICES_PER_PARTITION * parts) + 1
+        degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("edges")).where(F.col("edges") > share)
+        hot = degrees.select("src", F.ceil(F.col("edges") / share).alias("slices"))
+        self.hot = F.broadcast(checkpointed(hot))  # at most SLICES_PER_PARTITION * parts rows
+        piece = F.pmod(F.xxhash64("dst"), F.coalesce("slices", F.lit(1).cast("bigint"))).alias("slice")
+        dealt = edges.join(self.hot, "src", "left").select(*edges.columns, piece).repartition(parts, "src", "slice")
+        self.edges = checkpointed_as_dealt(dealt)
+
+    def meet(self, frontier: DataFrame, small: bool) -> DataFrame:
+        """The edges that leave the vertices ``id`` of ``frontier``, with its columns."""
+        if small or self.hot is None:
+            side = F.broadcast(frontier)
+            return self.edges.join(side, self.edges["src"] == side["id"])
+        slices = F.sequence(F.lit(0).cast("bigint"), F.coalesce("slices", F.lit(1).cast("bigint")) - 1)
+        hot = self.hot.select(F.col("src").alias("id"), "slices")
+        side = frontier.join(hot, "id", "left").withColumn("part", F.explode(slices)).drop("slices")
+        return self.edges.join(side.hint("merge"), (self.edges["src"] == side["id"]) & (self.edges["slice"] == side["part"]))
+
+
+def _offers(state: _State, edges: _Edges, value: Column) -> DataFrame:
     """Best candidate value per edge target, from the frontier only."""
-    frontier = state.frontier()
-    side = F.broadcast(frontier) if state.changed <= BROADCAST_ROW_LIMIT else frontier
-    joined = edges.join(side, edges["src"] == side["id"])
+    joined = edges.meet(state.frontier(), state.changed <= BROADCAST_ROW_LIMIT)
     return joined.groupBy(F.col("dst").alias("id")).agg(F.min(value).alias("offer"))
 
 
@@ -125,6 +153,7 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
     state = _State(start)
     vertex_count = state.df.count()
     few_vertices = vertex_count <= BROADCAST_ROW_LIMIT
+    sym = _Edges(sym, vertex_count)
     # Neither labels nor paths need more rounds than there are vertices.
     max_rounds = vertex_count + 1 if max_rounds is None else max_rounds
     while state.changed > 0:
@@ -158,12 +187,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3,
     if not n:
         return state.select("id", F.lit(0.0).alias("rank"))
     state = state.withColumn("rank", F.lit(1.0 / n))
+    links = _Edges(links, n)
     held = F.sum(F.when(F.col("leaving").isNull(), F.col("rank")))
     stuck = state.agg(held).first()[0] or 0.0
     for _ in range(max_rounds):
-        side = F.broadcast(state) if n <= BROADCAST_ROW_LIMIT else state
         passed = F.sum(F.col("rank") * F.col("times") / F.col("leaving")).alias("passed")
-        received = links.join(side, links["src"] == side["id"]).groupBy("dst").agg(passed)
+        received = links.meet(state.where(F.col("leaving").isNotNull()), n <= BROADCAST_ROW_LIMIT).groupBy("dst").agg(passed)
         rank = F.lit((1 - damping + damping * stuck) / n) + damping * F.coalesce("passed", F.lit(0.0))
         state = checkpointed(
             state.join(received, F.col("id") == F.col("dst"), "left")
@@ -249,7 +278,6 @@ def shortest_paths(
     Unreachable vertices, and every vertex when ``source`` is not a vertex,
     get NULL. Negative weights are rejected.
     """
-    parts = shuffle_partitions(edges.sparkSession)
     w = F.when(F.col("dst").isNotNull(), (weight if weight is not None else F.lit(1)).cast(dist_type))
     table = checkpointed(edges.select("src", "dst", w.alias("w")).groupBy("src", "dst").agg(F.min("w").alias("w")))
     if table.where(F.col("w") < 0).limit(1).count():
@@ -266,13 +294,23 @@ def shortest_paths(
         F.when(F.col("id") == F.lit(source), F.lit(0).cast(dist_type)).alias("value"),
         (F.col("id") == F.lit(source)).alias("changed"),
     )
-    state = _State(start.repartition(parts, "id"))
+    settled = _settle(start, graph, F.col("value") + F.col("w"), max_rounds, "shortest paths")
+    return settled.select("id", F.col("value").cast(dist_type).alias("dist"))
+
+
+def _settle(start: DataFrame, edges: DataFrame, value: Column, max_rounds: int | None, what: str) -> DataFrame:
+    """``id, value`` once no edge offers its target a smaller ``value`` than it has.
+
+    ``start`` holds every vertex as ``id, value, changed``; a NULL value takes any offer.
+    """
+    state = _State(start.repartition(shuffle_partitions(start.sparkSession), "id"))
     vertex_count = state.df.count()
     few_vertices = vertex_count <= BROADCAST_ROW_LIMIT
+    graph = _Edges(edges, vertex_count)
     # Neither labels nor paths need more rounds than there are vertices.
     max_rounds = vertex_count + 1 if max_rounds is None else max_rounds
     while state.changed > 0:
-        side, cached = _small_side(_offers(state, graph, F.col("value") + F.col("w")), few_vertices)
+        side, cached = _small_side(_offers(state, graph, value), few_vertices)
         merged = state.df.join(side, "id", "left").select(
             "id",
             F.least("value", "offer").alias("value"),
@@ -280,9 +318,123 @@ def shortest_paths(
                 "changed"
             ),
         )
-        state.advance(merged, max_rounds, "shortest paths")
+        state.advance(merged, max_rounds, what)
         _release(cached)
-    return state.df.select("id", F.col("value").cast(dist_type).alias("dist"))
+    return state.df.select("id", "value")
+
+
+def strong_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``id, component``: the smallest id among the vertices that reach ``id`` and are reached from it.
+
+    Vertices without an edge in or out are groups of their own and go first, as do
+    those left without one. Then every vertex takes the smallest id that reaches it.
+    The vertices of one such id that lead back to it are its group. They go too,
+    with all edges between different ids, until no edge is left.
+    """
+    pages = checkpointed(vertices(edges))
+    rest = checkpointed(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    groups = pages.select("id", F.col("id").alias("component")).limit(0)
+    limit = pages.count() + 1 if max_rounds is None else max_rounds
+    left, rounds = rest.count(), 0
+    while left:
+        rounds += 1
+        if rounds > limit:
+            raise NoConvergenceError(f"strong components did not settle within {limit} rounds")
+        inner = rest.join(rest.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+        inner = checkpointed(inner.join(rest.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src", "dst"))
+        before, left = left, inner.count()
+        rest = inner
+        if left < 0.9 * before:
+            continue  # worth trimming again
+        here = vertices(rest)
+        marks = _settle(here.select("id", F.col("id").alias("value"), F.lit(True).alias("changed")), rest, F.col("value"), max_rounds, "strong components")
+        marks = checkpointed(marks)
+        ends = [marks.select(F.col("id").alias(end), F.col("value").alias(f"{end}_mark")) for end in ("src", "dst")]
+        rest = rest.join(ends[0], "src").join(ends[1], "dst").where(F.col("src_mark") == F.col("dst_mark"))
+        rest = checkpointed(rest.select("src", "dst"))
+        root = F.col("id") == F.col("value")
+        back = rest.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        found = _settle(marks.select("id", F.when(root, F.col("value")).alias("value"), root.alias("changed")), back, F.col("value"), max_rounds, "strong components")
+        found = checkpointed(found.where(F.col("value").isNotNull()).select("id", F.col("value").alias("component")))
+        groups = checkpointed(groups.unionByName(found))
+        gone = found.select(F.col("id").alias("src"))
+        rest = rest.join(gone, "src", "left_anti").join(gone.withColumnRenamed("src", "dst"), "dst", "left_anti")
+        rest = checkpointed(rest.select("src", "dst"))
+        left = rest.count()
+    return pages.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def triangles(adjacency: DataFrame) -> DataFrame:
+    """``id, triangles, closed``: pairs of a vertex's neighbours that are neighbours too.
+
+    ``adjacency`` is that of :func:`adjacency_rows`. ``closed`` is their share of all pairs
+    of neighbours. Every edge points to its end with more neighbours; at most the square root of
+    twice the edges then leave a vertex, so even the pairs of a hot one stay few.
+    """
+    degrees = checkpointed(adjacency.groupBy("src").agg(F.count("dst").alias("degree")))
+    place = F.struct("degree", F.col("src").alias("id"))
+    places = broadcast_if_small(degrees.select("src", place.alias("place")))
+    up = adjacency.join(places, "src").join(places.select(F.col("src").alias("dst"), F.col("place").alias("to")), "dst")
+    up = checkpointed(up.where(F.col("place") < F.col("to")).select("src", "to"))
+    wedges = up.join(up.select("src", F.col("to").alias("far")), "src").where(F.col("to") < F.col("far"))
+    closing = up.select(F.col("src").alias("near"), F.col("to").alias("far"))
+    found = wedges.select("src", F.col("to.id").alias("near"), "far").join(closing, ["near", "far"])
+    corners = found.select(F.explode(F.array("src", "near", "far.id")).alias("src"))
+    counts = corners.groupBy("src").agg(F.count(F.lit(1)).alias("triangles"))
+    number = F.coalesce("triangles", F.lit(0))
+    pairs = F.col("degree") * (F.col("degree") - 1) / 2
+    closed = F.when(F.col("degree") > 1, number / pairs).alias("closed")
+    return degrees.join(counts, "src", "left").select(F.col("src").alias("id"), number.alias("triangles"), closed)
+
+
+def core_numbers(adjacency: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``id, core``: the largest k such that a vertex has k neighbours or more in a group where all do.
+
+    ``adjacency`` is that of :func:`adjacency_rows`. A vertex starts with its number of neighbours and
+    then takes the largest k for which k neighbours have k or more, until nothing changes.
+    """
+    state = checkpointed(adjacency.groupBy("src").agg(F.count("dst").alias("core")).withColumnRenamed("src", "id"))
+    vertex_count = state.count()
+    edges = _Edges(adjacency.where(F.col("dst").isNotNull()), vertex_count)
+    limit = vertex_count + 1 if max_rounds is None else max_rounds
+    for _ in range(limit):
+        told = edges.meet(state, vertex_count <= BROADCAST_ROW_LIMIT)
+        # Neighbours are counted by core first, so a hot vertex has few rows to look through.
+        told = told.groupBy("dst", "core").agg(F.count(F.lit(1)).alias("times"))
+        least = Window.partitionBy("dst").orderBy(F.col("core").desc())
+        held = told.select("dst", F.least("core", F.sum("times").over(least)).alias("held")).groupBy("dst").agg(F.max("held").alias("held"))
+        core = F.least("core", F.coalesce("held", "core"))
+        state = checkpointed(state.join(held, F.col("id") == F.col("dst"), "left").select("id", core.alias("core"), (core < F.col("core")).alias("changed")))
+        if state.where("changed").isEmpty():
+            return state.select("id", "core")
+        state = state.drop("changed")
+    raise NoConvergenceError(f"core numbers did not settle within {limit} rounds")
+
+
+def spanning_forest(roads: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """``a, b, weight``: the lightest edges that join all vertices that ``roads`` join.
+
+    ``roads`` has one row ``a, b, weight`` per pair, ``a`` below ``b``; equal weights are ordered
+    by ``a``, then ``b``. In each round every group of joined vertices takes its first edge to
+    another group, which at least halves the groups.
+    """
+    edge = F.struct("weight", "a", "b")
+    rest = checkpointed(roads.select(F.col("a").alias("src"), F.col("b").alias("dst"), edge.alias("edge")))
+    forest = rest.select("edge").limit(0)
+    for _ in range(max_rounds):
+        if rest.isEmpty():
+            return forest.select("edge.a", "edge.b", "edge.weight")
+        choice = F.struct("edge", "src", "dst")
+        ends = rest.select(F.explode(F.array("src", "dst")).alias("end"), choice.alias("choice"))
+        taken = checkpointed(ends.groupBy("end").agg(F.min("choice").alias("choice")).select("choice.*").distinct())
+        forest = checkpointed(forest.unionByName(taken.select("edge")))
+        groups = broadcast_if_small(checkpointed(connected_components(taken.select("src", "dst"))))
+        for end in ("src", "dst"):
+            rest = rest.join(groups.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("component", end)
+        rest = rest.where(F.col("src") != F.col("dst"))
+        rest = rest.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(F.min("edge").alias("edge"))
+        rest = checkpointed(rest)
+    raise NoConvergenceError(f"the spanning forest did not settle within {max_rounds} rounds")
 
 
 def distance_histogram(dist: DataFrame) -> DataFrame:

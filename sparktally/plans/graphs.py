@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators import graph as G
+from sparktally.operators.partners import top_partners
 from sparktally.plans.links import _SQL_EDGES as _SQL_LINK_EDGES
 from sparktally.plans.links import link_edges
+from sparktally.session import checkpointed
 from sparktally.sources import graphs as graph_source
 from sparktally.sources import tables, text_files
 
 DEFAULT_SOURCE = 1
+DEFAULT_SUGGESTIONS = 10
 
 
 def friend_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +64,46 @@ def friend_degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return degrees.groupBy("degree").agg(F.count(F.lit(1)).alias("vertices"))
 
 
+def friend_suggestions(spark: SparkSession, folder: str, n: int = DEFAULT_SUGGESTIONS) -> DataFrame:
+    """``id, pos, candidate, common``: who shares most friends with each vertex without being a friend yet."""
+    friends = checkpointed(G.adjacency_rows(friend_edges(spark, folder)).where(F.col("dst").isNotNull()))
+    known = friends.select(F.col("src").alias("item"), F.col("dst").alias("partner"))
+    best = top_partners(friends.select(F.col("src").alias("group"), F.col("dst").alias("item")), n, excluded=known)
+    return best.select(F.col("item").alias("id"), "pos", F.col("partner").alias("candidate"), "common")
+
+
+def friend_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """``id, triangles, closed``: how many pairs of a vertex's friends are friends themselves, and their share."""
+    return G.triangles(checkpointed(G.adjacency_rows(friend_edges(spark, folder))))
+
+
+def friend_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """``id, core``: how deep each vertex lies in the densely connected part of the friendship graph."""
+    return G.core_numbers(checkpointed(G.adjacency_rows(friend_edges(spark, folder))))
+
+
+def road_backbone(spark: SparkSession, folder: str) -> DataFrame:
+    """``a, b, weight``: the lightest roads that still join all places that roads join.
+
+    A road counts in both directions, with its least weight.
+    """
+    edges = road_edges(spark, folder).where(F.col("src") != F.col("dst"))
+    ends = F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
+    return G.spanning_forest(edges.groupBy(*ends).agg(F.min("weight").alias("weight")))
+
+
+def link_strong_components(spark: SparkSession, folder: str) -> DataFrame:
+    """``id, component``: pages that can all reach one another, named by the smallest."""
+    return G.strong_components(link_edges(spark, folder))
+
+
+def link_strong_components_job(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``id<TAB>component`` lines to ``out``."""
+    groups = checkpointed(link_strong_components(spark, folder))
+    text_files.write_kv(groups, "id", "component", out, mode)
+    return groups
+
+
 def road_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted edges of the road graph from its JSON vertex lines."""
     return graph_source.weighted_edges(tables.road_lines(spark, folder))
@@ -190,6 +233,21 @@ paths AS (SELECT id, dist FROM verts LEFT JOIN r USING (id))
 
 
 FRIEND_EDGES_SQL = "WITH" + _SQL_FRIENDS + "SELECT line_id, src, dst FROM gedges"
+_SQL_FRIENDSHIPS = _SQL_FRIENDS + """,
+friends AS (SELECT src AS a, dst AS b FROM gedges WHERE src <> dst UNION SELECT dst, src FROM gedges WHERE src <> dst)
+"""
+FRIEND_SUGGESTIONS_SQL = "WITH" + _SQL_FRIENDSHIPS + f""",
+shared AS (SELECT x.b AS id, y.b AS candidate, count(*)::BIGINT AS common
+           FROM friends x JOIN friends y ON x.a = y.a AND x.b <> y.b GROUP BY ALL)
+SELECT id, (row_number() OVER (PARTITION BY id ORDER BY common DESC, candidate))::INT AS pos, candidate, common
+FROM shared ANTI JOIN friends ON a = id AND b = candidate QUALIFY pos <= {DEFAULT_SUGGESTIONS}"""
+FRIEND_TRIANGLES_SQL = "WITH" + _SQL_FRIENDSHIPS + """,
+degrees AS (SELECT id, (SELECT count(*) FROM friends WHERE a = id) AS d
+            FROM (SELECT src AS id FROM gedges UNION SELECT dst FROM gedges WHERE dst IS NOT NULL)),
+found AS (SELECT x.a AS id, count(*) AS t FROM friends x JOIN friends y ON x.a = y.a AND x.b < y.b
+          JOIN friends z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT id, coalesce(t, 0)::BIGINT AS triangles, CASE WHEN d > 1 THEN coalesce(t, 0) * 2.0::DOUBLE / (d * (d - 1)) END AS closed
+FROM degrees LEFT JOIN found USING (id)"""
 MALFORMED_FRIEND_LINES_SQL = (
     "WITH" + _SQL_FRIENDS + "SELECT line_id, line FROM friend_lines WHERE line_id NOT IN (SELECT line_id FROM gedges)"
 )

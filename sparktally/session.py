@@ -59,3 +59,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def checkpointed_as_dealt(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but later joins know how ``df`` was partitioned and leave it in place.
+
+    Adaptive execution may regroup partitions and so forgets what they hold; it is
+    off while ``df`` is written.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return checkpointed(df.select("*"))
+    finally:
+        conf.set(name, before)

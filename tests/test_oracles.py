@@ -39,6 +39,9 @@ QUERIES = {
     "missing_pages": (links.missing_pages, links.MISSING_PAGES_SQL),
     "friend_edges": (graphs.friend_edges, graphs.FRIEND_EDGES_SQL),
     "malformed_friend_lines": (graphs.malformed_friend_lines, graphs.MALFORMED_FRIEND_LINES_SQL),
+    "friend_suggestions": (graphs.friend_suggestions, graphs.FRIEND_SUGGESTIONS_SQL),
+    "friend_triangles": (graphs.friend_triangles, graphs.FRIEND_TRIANGLES_SQL),
+    "word_cooccurrence": (titles.word_cooccurrence, titles.WORD_COOCCURRENCE_SQL),
     "connected_components": (graphs.connected_components, graphs.CONNECTED_COMPONENTS_SQL),
     "component_sizes": (graphs.component_sizes, graphs.COMPONENT_SIZES_SQL),
     "road_edges": (graphs.road_edges, graphs.ROAD_EDGES_SQL),
@@ -64,6 +67,7 @@ QUERIES = {
 }
 
 AT_SCALE = [
+    "friend_suggestions", "friend_triangles", "word_cooccurrence",
     "title_word_counts", "top_titles", "sampled_top_words", "link_edges", "popularity_league",
     "league_positions", "connected_components", "shortest_weighted_paths", "shortest_hops",
     "sentence_word_counts", "cell_scan_columns", "malformed_friend_lines", "malformed_road_lines",
