@@ -41,10 +41,11 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
     ]
     lines = [F.concat(F.lit(f"{name}: "), value, F.lit(_BREAK)) for name, value in header]
     record = F.concat(F.lit(_START), *lines, F.lit(_BREAK), html if damage is None else F.coalesce(damage, html))
-    volume = F.pmod(F.xxhash64("page_id"), F.lit(total // VOLUME_BYTES + 1))
+    volumes = total // VOLUME_BYTES + 1
+    volume = F.pmod(F.xxhash64("page_id"), F.lit(volumes))
     kept = pages if lost is None else pages.where(~F.coalesce(lost, F.lit(False)))
     rows = kept.select(volume.alias("volume"), "page_id", F.xxhash64("url", "html").alias("tie"), record.alias("value"))
-    rows = rows.repartition("volume").sortWithinPartitions("volume", "page_id", "tie").select("volume", "value")
+    rows = rows.repartition(volumes, "volume").sortWithinPartitions("volume", "page_id", "tie").select("volume", "value")
     # A record ends with two line breaks, which the text writer puts after each row.
     rows.write.partitionBy("volume").option("lineSep", 2 * _BREAK).option("compression", "gzip").text(path)
 
@@ -52,20 +53,34 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """``volume, start, size, record_id, hash`` of every record under ``path``.
 
-    ``start`` is the record's offset in its unzipped volume. Text between two
-    record starts is one record, damaged or not.
+    ``start`` is the record's offset in its unzipped volume. A record is as long
+    as its header says if another one starts there or the volume ends, so pages may
+    quote the start of a record. Otherwise it is damaged and ends at the next start.
     """
     rows = spark.read.option("lineSep", _START).text(path).select(
         "volume", "value", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
     )
+    head = F.substring_index("value", 2 * _BREAK, 1)
+    content = F.regexp_extract(head, r"Content-Length: ([0-9]{1,18})", 1).try_cast("bigint")
     rows = rows.select(
-        "volume", "block", "row", (F.octet_length("value") + len(_START)).cast("bigint").alias("size"),
+        "volume", "block", "row", (F.octet_length(head) + len(_START + 4 * _BREAK) + content).alias("told"), (F.octet_length("value") + len(_START)).cast("bigint").alias("size"),
         F.regexp_extract("value", r"WARC-Record-ID: <([^>]*)>", 1).alias("record_id"), F.sha2(F.col("value").cast("binary"), 256).alias("hash"),
     )
     # Only sizes and hashes are sorted, a volume of a few ten thousand records at a time.
     order = Window.partitionBy("volume").orderBy("block", "row").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("start", F.coalesce(F.sum("size").over(order), F.lit(0)) - len(_START))
-    return placed.where("start >= 0").select("volume", "start", "size", "record_id", "hash")
+    placed = checkpointed(placed.where("start >= 0").select("volume", "start", "size", "told", "record_id", "hash"))
+    # Parts of a record that quotes another one's start are joined again.
+    quoting = placed.where(F.col("told") > F.col("size")).select("volume", "start", (F.col("start") + F.col("told")).alias("end"))
+    quoting = quoting.join(placed.select("volume", (F.col("start") + F.col("size")).alias("end")), ["volume", "end"])
+    earlier = Window.partitionBy("volume").orderBy("start")
+    inside = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)) > F.col("start")
+    parts = placed.join(quoting, ["volume", "start"], "left").withColumn("first", F.when(~F.coalesce(inside, F.lit(False)), F.col("start")))
+    parts = parts.withColumn("first", F.last("first", True).over(earlier))
+    hashes = F.transform(F.sort_array(F.collect_list(F.struct("start", "hash"))), lambda part: part["hash"])
+    whole = parts.groupBy("volume", "first").agg(F.sum("size").alias("size"), F.min_by("record_id", "start").alias("record_id"), hashes.alias("hashes"))
+    joined = F.when(F.size("hashes") == 1, F.get("hashes", 0)).otherwise(F.sha2(F.concat_ws(",", "hashes"), 256))
+    return whole.select("volume", F.col("first").alias("start"), "size", "record_id", joined.alias("hash"))
 
 
 def _parents(nodes: DataFrame, place: Column) -> DataFrame:

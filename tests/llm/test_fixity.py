@@ -55,3 +55,16 @@ def test_records_without_a_readable_id_match_by_offset(spark):
     assert [tuple(r) for r in fixity.audit(whole, torn).collect()] == [(0, 9, "r1", "changed")]
     other = spark.createDataFrame([(0, 0, 9, "r0", "h0"), (0, 9, 9, "r2", "h2")], kind)
     assert {tuple(r) for r in fixity.audit(whole, other).collect()} == {(0, 9, "r1", "missing"), (0, 9, "r2", "added")}
+
+
+def test_pages_may_quote_records(spark, work_dir):
+    # Records inside pages, made up for the test: a bare start, and a whole record with its own length.
+    inner = "WARC/1.0\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    rows = [(1, "u", "see WARC/1.0\r\n here"), (2, "u", f"<p>{inner}</p>"), (3, "u", "plain"), (4, "u", f"é{inner}{inner}WARC/1.0\r\n")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    fixity.write_warc(pages, f"{work_dir}/a")
+    fixity.write_warc(pages, f"{work_dir}/b", damage=F.when(F.col("page_id") == 2, F.translate("html", "abc", "abd")))
+    records = fixity.read_records(spark, f"{work_dir}/a").collect()
+    assert sorted(r["record_id"] for r in records) == [f"urn:page:{k}" for k in (1, 2, 3, 4)]
+    found = fixity.audit_replicas(spark, f"{work_dir}/a", f"{work_dir}/b").collect()
+    assert [(r["record_id"], r["state"]) for r in found] == [("urn:page:2", "changed")]
