@@ -67,3 +67,10 @@ def test_each_tree_of_a_host_is_one_row_with_its_own_rules(spark):
     assert max(len(r["nodes"]) for r in rules) <= 7
     got = texts(spark, [("many.example", html) for _, html in rows])
     assert all("Foot" not in text and text.count(f" {i}.") == 7 for i, text in enumerate(got))
+
+
+def test_quotes_outside_of_values_open_none(spark):
+    pages = ["<p title=Bob's>Story</p><p>It isn't here</p>", "<p title = \"a > b\" x='>'>Story</p><p data-a=b\">more", "<p " + "a= " * 5000 + "Story"]
+    texts = mt.extract_main_text(spark.createDataFrame(list(enumerate(pages)), "page_id bigint, html string").selectExpr("page_id", "'' url", "html"))
+    got = {r["page_id"]: r["text"] for r in texts.collect()}
+    assert got[0] == "Story\nIt isn't here" and got[1] == "Story\nmore" and 2 in got
