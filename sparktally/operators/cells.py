@@ -93,8 +93,14 @@ def plain_text(df: DataFrame, column: str) -> Column:
     text = F.col(column).cast("string")
     if df.schema[column].dataType.typeName() not in ("double", "float"):
         return text
-    plain = F.regexp_replace(text.cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0*\z", "$1")
-    return F.when(text.contains("E"), plain).otherwise(text)
+    # The point moves within the digits, so the text still reads back as the same number.
+    sign, power = F.regexp_extract(text, "^-?", 0), F.regexp_extract(text, r"E(-?[0-9]+)\z", 1).try_cast("int")
+    digits = F.regexp_replace(F.translate(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), ".", ""), r"(?<=.)0+\z", "")
+    zeros = lambda n: F.repeat(F.lit("0"), F.greatest(n, F.lit(0)))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(F.left(digits, power + 1), zeros(power + 1 - F.length(digits)), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), zeros(-power - 1), digits)
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
 
 
 def _read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from sparktally.functions.text import java_trim
 from sparktally.operators import graph as G
 from sparktally.operators import ml
+from sparktally.operators.cells import plain_text
 from sparktally.plans import cells, graphs, links, vectors
 from sparktally.sources import graphs as graph_source
 from sparktally.sources import links as link_source
@@ -92,6 +95,14 @@ def test_bulk_load_of_a_wide_table(spark, work_dir):
         cells.bulk_load_cells(spark, work_dir, f"{work_dir}/other", {"c_name": ("misc", "name")})
 
 
+def test_doubles_become_plain_decimals(spark):
+    numbers = [1.5e21, 1e-19, -2.5e-7, 1e7, 123456789.5, -9.87654321e15, 5e-324, 1.7976931348623157e308, 0.0, 12.5, 1.25e8]
+    frame = spark.createDataFrame([(x,) for x in numbers], "x double")
+    texts = [r["t"] for r in frame.select(plain_text(frame, "x").alias("t")).collect()]
+    assert [float(t) for t in texts] == numbers
+    assert all(re.fullmatch(r"-?[0-9]+\.[0-9]+", t) for t in texts) and texts[:4] == ["1500000000000000000000.0", "0." + "0" * 18 + "1", "-0.00000025", "10000000.0"]
+
+
 def test_models_do_not_depend_on_the_session(spark, odd):
     cars, samples = vectors.car_vectors(spark, odd), vectors.sample_vectors(spark, odd).where("label is not null")
     found = set()
