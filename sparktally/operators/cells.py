@@ -19,9 +19,11 @@ A table on disk is a folder holding
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.session import broadcast_if_small
@@ -88,6 +90,22 @@ def family_map(cells: DataFrame, family: str) -> DataFrame:
     )
 
 
+def states(puts: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """``row_key, batch_no, next_batch`` and ``columns``: each row as it stood after every batch that wrote to it.
+
+    ``columns`` maps a name to its family and qualifier; other cells do not count. Within a
+    batch the later put wins. A row's batches are few once its puts are grouped by them.
+    """
+    is_cell = {name: (F.col("family") == f) & (F.col("qualifier") == q) for name, (f, q) in columns.items()}
+    wanted = puts.where(reduce(or_, is_cell.values()))
+    written = [F.max(F.when(cell, F.struct("put_id", "value"))).alias(name) for name, cell in is_cell.items()]
+    batches = wanted.groupBy("row_key", "batch_no").agg(*written)
+    order = Window.partitionBy("row_key").orderBy("batch_no")
+    # A cell that a batch leaves alone keeps what it had; a written NULL is a value of its own.
+    held = [F.last(name, ignorenulls=True).over(order)["value"].alias(name) for name in columns]
+    return batches.select("row_key", "batch_no", F.lead("batch_no").over(order).alias("next_batch"), *held)
+
+
 def plain_text(df: DataFrame, column: str) -> Column:
     """A column as text; doubles without an exponent and always with a fraction."""
     text = F.col(column).cast("string")

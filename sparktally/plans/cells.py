@@ -24,6 +24,9 @@ DEFAULT_SCAN = {
 }
 
 
+PROFILE_COLUMNS = DEFAULT_SCAN | {"city": ("personal", "city"), "team": ("professional", "team")}
+
+
 def _families(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(f,) for f in DECLARED_FAMILIES], "family string")
 
@@ -51,6 +54,12 @@ def cell_family_map(spark: SparkSession, folder: str, family: str = "personal")
     return C.family_map(cell_current_values(spark, folder), family)
 
 
+def cells_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every profile as it stood after each batch that wrote to it, until ``next_batch``."""
+    states = C.states(_split(spark, folder)[0], PROFILE_COLUMNS)
+    return states.select("row_key", "batch_no", "next_batch", "hero", "power", "city", "name", "xp", "team")
+
+
 def cell_put_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted put with its place in its cell, and whether it came late or repeated one."""
     puts = tables.read_table(spark, folder, "cell_puts")
@@ -144,3 +153,14 @@ SELECT row_key, map_from_entries(list((qualifier, value))) AS cells
 FROM win WHERE family = 'personal' GROUP BY row_key"""
 PROFILE_TABLE_SQL = "WITH" + _SQL_CELLS + """
 SELECT row_key, value AS hero FROM win WHERE family = 'personal' AND qualifier = 'hero'"""
+_AS_OF = ", ".join(
+    f"(list(value ORDER BY s.batch_no DESC, put_id DESC) FILTER (family = '{f}' AND qualifier = '{q}'))[1] AS {q}"
+    for f, q in (("personal", "hero"), ("personal", "power"), ("personal", "city"), ("professional", "name"), ("professional", "xp"), ("professional", "team"))
+)
+CELLS_AS_OF_SQL = f"""
+WITH six AS (SELECT * FROM cell_puts WHERE (family = 'personal' AND qualifier IN ('hero', 'power', 'city'))
+             OR (family = 'professional' AND qualifier IN ('name', 'xp', 'team'))),
+b AS (SELECT row_key, batch_no, lead(batch_no) OVER (PARTITION BY row_key ORDER BY batch_no) AS next_batch
+      FROM (SELECT DISTINCT row_key, batch_no FROM six))
+SELECT b.row_key, b.batch_no, next_batch, {_AS_OF}
+FROM b JOIN six s ON s.row_key = b.row_key AND s.batch_no <= b.batch_no GROUP BY ALL"""

@@ -57,6 +57,7 @@ QUERIES = {
     "cell_current_values": (cells.cell_current_values, cells.CELL_CURRENT_VALUES_SQL),
     "cell_scan_columns": (cells.cell_scan_columns, cells.CELL_SCAN_COLUMNS_SQL),
     "cell_family_map": (cells.cell_family_map, cells.CELL_FAMILY_MAP_SQL),
+    "cells_as_of": (cells.cells_as_of, cells.CELLS_AS_OF_SQL),
     "profile_table": (cells.profile_table, cells.PROFILE_TABLE_SQL),
     "car_vectors": (vectors.car_vectors, vectors.CAR_VECTORS_SQL),
     "sample_vectors": (vectors.sample_vectors, vectors.SAMPLE_VECTORS_SQL),
@@ -67,7 +68,7 @@ QUERIES = {
 }
 
 AT_SCALE = [
-    "friend_suggestions", "friend_triangles", "word_cooccurrence",
+    "cells_as_of", "friend_suggestions", "friend_triangles", "word_cooccurrence",
     "title_word_counts", "top_titles", "sampled_top_words", "link_edges", "popularity_league",
     "league_positions", "connected_components", "shortest_weighted_paths", "shortest_hops",
     "sentence_word_counts", "cell_scan_columns", "malformed_friend_lines", "malformed_road_lines",
