@@ -7,7 +7,9 @@ on every page belongs to the template, one whose text varies is a slot filled
 per page. Slots are content unless they sit in a part that its element or class
 names as navigation, advert, form and so on, or consist mostly of links. Inside
 a marked article links do not count against a slot, nor does a constant text
-that only some of the articles have.
+that only some of the articles have. The part of the template that holds most of
+the text of a host's slots is where its stories are; slots elsewhere, such as
+adverts that change from page to page, are dropped on every page that has that part.
 
 Texts are compared by their smallest and largest hash, so equal trees reduce to
 one row per node. Each tree is aligned on its own with the commonest of its
@@ -23,6 +25,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +51,9 @@ ASIDE_WORDS = set(
 #: Words that name an article's own head when inside of it.
 HEADER_WORDS = {"header"}
 MAX_LINK_SHARE = 0.5
+#: Elements that divide a page into parts, and the share of a part's text that one inside it must hold to replace it.
+PARTS = set("html body div section article main center table tbody tr td".split())
+MIN_STORY_SHARE = 0.75
 
 # A quote opens a value only right after an equals sign.
 _TAG = re.compile(
@@ -122,51 +128,127 @@ def parse(page: str) -> tuple[str, list[tuple[int, str, int]]]:
 
 
 def match_trees(a: str, b: str) -> dict[int, int]:
-    """Simple tree matching: nodes of ``b`` that align with nodes of ``a``."""
+    """Simple tree matching: nodes of ``b`` that align with nodes of ``a``.
 
-    def read(tree: str) -> tuple[list[str], dict[int, list[int]]]:
+    Equal subtrees share a kind, and each pair of kinds is matched once. Nodes are
+    numbered in order of appearance, so equal subtrees align number by number.
+    """
+    kinds: dict[tuple[str, tuple[int, ...]], int] = {}
+    sizes: list[int] = []
+
+    def read(tree: str) -> tuple[list[int], dict[int, list[int]]]:
         labels, children = [], defaultdict(list)
         for k, node in enumerate(tree.split("|")):
             parent, _, label = node.partition(":")
             labels.append(label)
             children[int(parent)].append(k)
-        return labels, children
-
-    (a_labels, a_children), (b_labels, b_children) = read(a), read(b)
-    sizes: dict[tuple[int, int], int] = {}
-
-    def table(x: int, y: int) -> list[list[int]]:
-        xs, ys = a_children[x], b_children[y]
-        best = [[0] * (len(ys) + 1) for _ in range(len(xs) + 1)]
-        for i, p in enumerate(xs):
-            for j, q in enumerate(ys):
-                both = sizes.get((p, q), 0)
-                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + both)
-        return best
-
-    # Children come after their parents, so counting down meets them first.
-    by_label = defaultdict(list)
-    for k, label in enumerate(a_labels):
-        by_label[label].append(k)
-    for y in range(len(b_labels) - 1, -1, -1):
-        for x in by_label[b_labels[y]]:
-            sizes[x, y] = 1 + table(x, y)[-1][-1]
-    pairs, open_ = {}, [(0, 0)]
+        found = [0] * len(labels)
+        for k in range(len(labels) - 1, -1, -1):
+            below = tuple(found[c] for c in children[k])
+            found[k] = kinds.setdefault((labels[k], below), len(kinds))
+            if found[k] == len(sizes):
+                sizes.append(1 + sum(sizes[c] for c in below))
+        return found, children
+
+    (a_kinds, a_children), (b_kinds, b_children) = read(a), read(b)
+    known = list(kinds)
+    matched: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
+
+    def size(x: int, y: int) -> int:
+        return sizes[x] if x == y else matched[x, y][0] if known[x][0] == known[y][0] else 0
+
+    waiting = [(a_kinds[0], b_kinds[0])]
+    while waiting:
+        x, y = waiting[-1]
+        if x == y or (x, y) in matched:
+            waiting.pop()
+            continue
+        xs, ys = known[x][1], known[y][1]
+        # Equal children at both ends always belong to a largest match.
+        shorter = min(len(xs), len(ys))
+        head = next((k for k in range(shorter) if xs[k] != ys[k]), shorter)
+        tail = next((k for k in range(shorter - head) if xs[-1 - k] != ys[-1 - k]), shorter - head)
+        left, right = xs[head : len(xs) - tail], ys[head : len(ys) - tail]
+        p_kinds, q_kinds = sorted(set(left)), sorted(set(right))
+        first = [(p, q) for p in p_kinds for q in q_kinds if p != q and known[p][0] == known[q][0] and (p, q) not in matched]
+        if first:
+            waiting += first
+            continue
+        pairs = [(k, k) for k in range(head)] + [(len(xs) - k, len(ys) - k) for k in range(tail, 0, -1)]
+        if left and right:
+            gains = np.array([[size(p, q) for q in q_kinds] for p in p_kinds])
+            middle = align(gains, np.searchsorted(p_kinds, left), np.searchsorted(q_kinds, right))
+            pairs += [(head + i, head + j) for i, j in middle]
+        matched[x, y] = 1 + sum(size(xs[i], ys[j]) for i, j in pairs), pairs
+
+    nodes, open_ = {}, [(0, 0)]
     while open_:
         x, y = open_.pop()
-        pairs[y] = x
-        best, i, j = table(x, y), len(a_children[x]), len(b_children[y])
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                open_.append((a_children[x][i], b_children[y][j]))
+        if a_kinds[x] == b_kinds[y]:
+            nodes.update((y + k, x + k) for k in range(sizes[a_kinds[x]]))
+        else:
+            nodes[y] = x
+            open_ += [(a_children[x][i], b_children[y][j]) for i, j in matched[a_kinds[x], b_kinds[y]][1]]
+    return nodes
+
+
+def align(gains: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> list[tuple[int, int]]:
+    """The pairs of an order-preserving match of ``xs`` with ``ys`` of largest summed ``gains[x, y]``.
+
+    Memory grows with the length of ``ys`` only: ``xs`` is halved and the best cut of ``ys`` found from both sides.
+    """
+
+    def best(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(columns) + 1, np.int64)
+        for x in rows:
+            np.maximum.accumulate(np.maximum(sums[1:], sums[:-1] + gains[x][columns]), out=sums[1:])
+        return sums
+
+    pairs, parts = [], [(0, len(xs), 0, len(ys))]
+    while parts:
+        a, b, c, d = parts.pop()
+        if a == b or c == d:
+            continue
+        if b - a == 1:
+            row = gains[xs[a]][ys[c:d]]
+            if row.max() > 0:
+                pairs.append((a, c + int(row.argmax())))
+            continue
+        middle = (a + b) // 2
+        cut = c + int((best(xs[a:middle], ys[c:d]) + best(xs[middle:b][::-1], ys[c:d][::-1])[::-1]).argmax())
+        parts += [(a, middle, c, cut), (middle, b, cut, d)]
     return pairs
 
 
+def story_part(tree: str, chars: dict[int, int]) -> tuple[int, int]:
+    """The part of a host's template that holds its stories, as first node and the one after its last.
+
+    ``chars`` is the text per node, over all pages, that neither is template nor
+    consists of links. From the root down, a part is left for the one inside it
+    that holds most of its text, unless it has paragraphs, headings or lists of its own.
+    """
+    parents, names = [], []
+    for node in tree.split("|"):
+        parent, _, label = node.partition(":")
+        parents.append(int(parent))
+        names.append(label.split(" ")[0])
+    sums, ends, children = [chars.get(k, 0) for k in range(len(names))], list(range(1, len(names) + 1)), defaultdict(list)
+    for k in range(len(names) - 1, 0, -1):
+        sums[parents[k]] += sums[k]
+        ends[parents[k]] = max(ends[parents[k]], ends[k])
+        children[parents[k]].append(k)
+    part = 0
+    while names[part] not in ("article", "main") and not chars.get(part, 0):
+        filled = [k for k in children[part] if sums[k]]
+        if not filled or any(names[k] not in PARTS for k in filled):
+            break
+        largest = max(filled, key=lambda k: sums[k])
+        if sums[largest] < MIN_STORY_SHARE * sums[part]:
+            break
+        part = largest
+    return part, ends[part]
+
+
 def content_region(tree: str, chars: dict[int, int]) -> tuple[list[bool], list[bool]]:
     """For each node, whether no aside holds it, and whether an article does.
 
@@ -216,8 +298,10 @@ _FACTS = pa.schema([
 ])
 _PLACES = pa.schema([
     ("host", pa.string()), ("good", pa.bool_()), ("inside", pa.bool_()), ("varies", pa.bool_()),
-    *((name, pa.int64()) for name in ("shape", "node", "slot", "pages", "low", "high", "chars", "links", "texts", "marked")),
+    *((name, pa.int64()) for name in ("shape", "node", "slot", "above", "pages", "low", "high", "chars", "links", "texts", "marked")),
+    ("aligned", pa.list_(pa.int64())),
 ])
+_PARTS = pa.schema([("host", pa.string()), ("first", pa.int64()), ("end", pa.int64())])
 _BLOCKS = pa.list_(pa.struct([("node", pa.int64()), ("text", pa.string())]))
 
 
@@ -244,11 +328,17 @@ def _facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Align each tree with its host's commonest: a row per node with text, and its slot."""
+    """Align each tree with its host's commonest: a row per node with text, its slot and the nearest slot from it upwards.
+
+    The first node's row lists all slots that the tree has.
+    """
     for batch in batches:
         for row in batch.to_pylist():
             tree, shape, facts = row["tree"], row["shape"], row["facts"]
             aligned = match_trees(row["commonest"], tree)
+            above: list[int] = []
+            for k, node in enumerate(tree.split("|")):
+                above.append(aligned[k] if k in aligned else above[int(node.partition(":")[0])])
             good, inside = content_region(tree, {f["node"]: f["chars"] for f in facts})
             slots = {f["node"]: aligned.get(f["node"], -1) for f in facts}
             texts = _hash(*sorted((slots[f["node"]], f["node"] if slots[f["node"]] < 0 else 0, f["low"]) for f in facts))
@@ -256,11 +346,18 @@ def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             marked = max(f["pages"] for f in facts) if any(inside) else 0
             yield pa.RecordBatch.from_pylist([
                 f | {"host": row["host"], "shape": shape, "slot": slots[f["node"]], "good": good[f["node"]], "inside": inside[f["node"]],
-                     "varies": varies, "texts": texts, "marked": 0 if f["node"] else marked}
+                     "varies": varies, "texts": texts, "marked": 0 if f["node"] else marked, "above": above[f["node"]],
+                     "aligned": None if f["node"] else sorted(aligned.values())}
                 for f in facts
             ], schema=_PLACES)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(r["host"], *story_part(r["commonest"], {s["slot"]: s["chars"] for s in r["slots"]})) for r in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist([dict(zip(_PARTS.names, row, strict=True)) for row in rows], schema=_PARTS)
+
+
 def content_nodes(pages: DataFrame) -> DataFrame:
     """``host, shape, nodes``: for each tree of a host, the nodes whose text is content."""
     facts = pages.select("url", "html").mapInArrow(_facts, from_arrow_schema(_FACTS)).groupBy("host", "shape", "node").agg(
@@ -285,7 +382,20 @@ def content_nodes(pages: DataFrame) -> DataFrame:
     template = F.coalesce("telling", "varies") & (n > 1) & (low == high)
     # An article may repeat a text or consist of links; what all articles share is template still.
     content = (~template | (F.col("inside") & (n < F.col("articles")))) & (F.col("inside") | (links <= MAX_LINK_SHARE * chars))
-    return joined.where(F.col("good") & content).groupBy("host", "shape").agg(F.collect_list("node").alias("nodes"))
+    joined = checkpointed(joined.select("host", "shape", "node", "slot", "above", "aligned", "chars", "links", (F.col("good") & content).alias("content")))
+
+    # The part of the template that holds the stories; a tree that lacks it keeps all its content.
+    filled = joined.where("content AND slot >= 0").groupBy("host", "slot").agg(F.sum(F.col("chars") - F.col("links")).alias("chars"))
+    filled = filled.groupBy("host").agg(F.collect_list(F.struct("slot", "chars")).alias("slots")).join(broadcast_if_small(commonest), "host")
+    parts = checkpointed(filled.select("host", "commonest", "slots").mapInArrow(_parts, from_arrow_schema(_PARTS)))
+    joined = joined.join(broadcast_if_small(parts), "host", "left")
+    within = (F.col("above") >= F.col("first")) & (F.col("above") < F.col("end"))
+    nodes = joined.groupBy("host", "shape").agg(
+        F.max(F.array_contains("aligned", F.col("first"))).alias("has_part"),
+        F.collect_list(F.when(F.col("content") & within, F.col("node"))).alias("within"),
+        F.collect_list(F.when(F.col("content"), F.col("node"))).alias("all"),
+    )
+    return nodes.select("host", "shape", F.when(F.col("has_part"), F.col("within")).otherwise(F.col("all")).alias("nodes"))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

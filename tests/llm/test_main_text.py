@@ -1,3 +1,6 @@
+import random
+import time
+
 from sparktally.llm import main_text as mt
 
 PAGE = (
@@ -74,3 +77,58 @@ def test_quotes_outside_of_values_open_none(spark):
     texts = mt.extract_main_text(spark.createDataFrame(list(enumerate(pages)), "page_id bigint, html string").selectExpr("page_id", "'' url", "html"))
     got = {r["page_id"]: r["text"] for r in texts.collect()}
     assert got[0] == "Story\nIt isn't here" and got[1] == "Story\nmore" and 2 in got
+
+
+def matched_nodes(a, b):
+    """Size of the largest match by plain recursion over all pairs of nodes."""
+    read = lambda tree: [(int(p), label) for p, _, label in (n.partition(":") for n in tree.split("|"))]
+    (xs, ys) = read(a), read(b)
+
+    def size(x, y):
+        if xs[x][1] != ys[y][1]:
+            return 0
+        below_x, below_y = ([k for k, (p, _) in enumerate(t) if p == n] for t, n in ((xs, x), (ys, y)))
+        best = {}
+        for i in range(len(below_x) + 1):
+            for j in range(len(below_y) + 1):
+                best[i, j] = max(best[i - 1, j], best[i, j - 1], best[i - 1, j - 1] + size(below_x[i - 1], below_y[j - 1])) if i and j else 0
+        return 1 + best[len(below_x), len(below_y)]
+
+    return size(0, 0)
+
+
+def test_matches_are_as_large_as_by_brute_force():
+    draw = random.Random(5)
+    for _ in range(300):
+        trees = []
+        for _ in range(2):
+            # Numbered in order of appearance: a node's parent is one of those still open.
+            nodes, open_ = ["-1:"], [0]
+            for k in range(1, draw.randint(2, 14)):
+                del open_[draw.randint(1, len(open_)) :]
+                nodes.append(f"{open_[-1]}:{draw.choice('abc')}")
+                open_.append(k)
+            trees.append("|".join(nodes))
+        pairs = mt.match_trees(*trees)
+        assert len(pairs) == len(set(pairs.values())) == matched_nodes(*trees)
+        (a, b) = ([n.split(":") for n in t.split("|")] for t in trees)
+        for y, x in pairs.items():
+            assert a[x][1] == b[y][1] and (not y or pairs[int(b[y][0])] == int(a[x][0]))
+        assert [pairs[y] for y in sorted(pairs)] == sorted(pairs.values())
+
+
+def test_long_pages_of_unlike_blocks_align_in_seconds():
+    blocks = ["<h2>a</h2>", "<p>b</p>", "<ul><li>c</ul>", "<div><p>d</div>"]
+    page = lambda seed: mt.parse("".join(random.Random(seed).choices(blocks, k=20_000)))[0]
+    start = time.monotonic()
+    assert len(mt.match_trees(page(1), page(2))) > 10_000
+    assert time.monotonic() - start < 60
+
+
+def test_changing_adverts_without_names_go_even_where_they_outweigh_the_story(spark):
+    page = "<div><ul><li><a href='/'>Menu {0}</a></ul></div><div id='a'>Buy {0} {1}</div><section><h1>Head {0}</h1><p>{2}</p></section><table><tr><td>Offer {0}</table>"
+    pages = [("unnamed.example", page.format(i, "now " * (3 + 20 * (i == 0)), "Short" if i == 0 else f"Story {i} " * 40)) for i in range(6)]
+    got = texts(spark, pages)
+    assert got == ["Head 0\nShort"] + [f"Head {i}\n{f'Story {i} ' * 40}".strip() for i in range(1, 6)]
+    # A page of another shape, without that part, keeps its text.
+    assert texts(spark, [*pages, ("unnamed.example", "<pre>Only text</pre>")])[-1] == "Only text"
