@@ -88,17 +88,21 @@ class _Edges:
         self.hot = F.broadcast(checkpointed(hot))  # at most SLICES_PER_PARTITION * parts rows
         piece = F.pmod(F.xxhash64("dst"), F.coalesce("slices", F.lit(1).cast("bigint"))).alias("slice")
         dealt = edges.join(self.hot, "src", "left").select(*edges.columns, piece).repartition(parts, "src", "slice")
+        if edges.columns == ["src", "dst"]:  # a slice is one row, far smaller than a row for each edge
+            dealt = dealt.groupBy("src", "slice").agg(F.collect_list("dst").alias("dsts"))
         self.edges = checkpointed_as_dealt(dealt)
 
     def meet(self, frontier: DataFrame, small: bool) -> DataFrame:
         """The edges that leave the vertices ``id`` of ``frontier``, with its columns."""
         if small or self.hot is None:
             side = F.broadcast(frontier)
-            return self.edges.join(side, self.edges["src"] == side["id"])
-        slices = F.sequence(F.lit(0).cast("bigint"), F.coalesce("slices", F.lit(1).cast("bigint")) - 1)
-        hot = self.hot.select(F.col("src").alias("id"), "slices")
-        side = frontier.join(hot, "id", "left").withColumn("part", F.explode(slices)).drop("slices")
-        return self.edges.join(side.hint("merge"), (self.edges["src"] == side["id"]) & (self.edges["slice"] == side["part"]))
+            met = self.edges.join(side, self.edges["src"] == side["id"])
+        else:
+            slices = F.sequence(F.lit(0).cast("bigint"), F.coalesce("slices", F.lit(1).cast("bigint")) - 1)
+            hot = self.hot.select(F.col("src").alias("id"), "slices")
+            side = frontier.join(hot, "id", "left").withColumn("part", F.explode(slices)).drop("slices")
+            met = self.edges.join(side.hint("merge"), (self.edges["src"] == side["id"]) & (self.edges["slice"] == side["part"]))
+        return met.withColumn("dst", F.explode("dsts")).drop("dsts") if "dsts" in met.columns else met
 
 
 def _offers(state: _State, edges: _Edges, value: Column) -> DataFrame:
@@ -135,6 +139,34 @@ def adjacency_rows(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``id, component``: the smallest id reachable ignoring edge direction.
 
+    Every vertex is first joined to its smallest neighbour alone, one edge each. In most
+    graphs nearly all vertices then share one label. So only the labels of the others
+    are looked up for all edges, and the few edges between different labels join those.
+    """
+    ends = edges.select("src", F.coalesce("dst", "src").alias("dst")).persist(StorageLevel.MEMORY_AND_DISK)
+    ways = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    nearest = F.min(F.when(F.col("dst") != F.col("src"), F.col("dst"))).alias("dst")
+    links = ends.select(ways.alias("way")).select("way.*").groupBy("src").agg(nearest)
+    groups = checkpointed(_spread_labels(links, max_rounds))
+    largest = groups.groupBy("component").count().orderBy(F.desc("count"), "component").first()
+    if largest is not None:
+        others = broadcast_if_small(groups.where(F.col("component") != largest.component))
+        between = ends
+        for end in ("src", "dst"):
+            between = between.join(others.withColumnRenamed("id", end), end, "left")
+            between = between.withColumn(end, F.coalesce("component", F.lit(largest.component))).drop("component")
+        between = checkpointed(between.where(F.col("src") != F.col("dst")).distinct())
+        if not between.isEmpty():
+            joined = _spread_labels(between, max_rounds).select(F.col("id").alias("component"), F.col("component").alias("least"))
+            groups = groups.join(broadcast_if_small(checkpointed(joined)), "component", "left")
+            groups = groups.select("id", F.coalesce("least", "component").alias("component"))
+    ends.unpersist()
+    return groups
+
+
+def _spread_labels(edges: DataFrame, max_rounds: int | None) -> DataFrame:
+    """``id, component`` of :func:`connected_components`, by passing labels along all edges.
+
     One pass over ``edges`` builds the symmetric adjacency and drops repeats,
     first within each task, so a vertex that heads a large share of all edges
     is spread by its neighbours (self-loops and lone vertices keep a row
@@ -158,13 +190,12 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
     max_rounds = vertex_count + 1 if max_rounds is None else max_rounds
     while state.changed > 0:
         side, cached = _small_side(_hook(_offers(state, sym, F.col("value")), state.df), few_vertices)
-        pushed = state.df.join(side, "id", "left").select(
-            "id",
-            F.col("value").alias("before"),
-            F.least("value", F.coalesce("offer", "value")).alias("value"),
-        )
-        state.advance(_jump(pushed, state.df), max_rounds, "components")
+        jumps, looked_up = _small_side(_jumps(state.df), few_vertices)
+        value = F.least("value", "offer", "grand")
+        pushed = state.df.join(side, "id", "left").join(jumps, "value", "left")
+        state.advance(pushed.select("id", value.alias("value"), (value < F.col("value")).alias("changed")), max_rounds, "components")
         _release(cached)
+        _release(looked_up)
     return state.df.select("id", F.col("value").alias("component"))
 
 
@@ -239,23 +270,19 @@ def _hook(offers: DataFrame, labels: DataFrame) -> DataFrame:
     return both.groupBy("id").agg(F.min("offer").alias("offer"))
 
 
-def _jump(pushed: DataFrame, labels: DataFrame) -> DataFrame:
-    """Let every vertex also take its label's own label (pointer jumping).
+def _jumps(labels: DataFrame) -> DataFrame:
+    """``value, grand``: the labels in use that have a smaller label of their own (pointer jumping).
 
     A label is always a vertex of the same component, so its label is too;
     adopting the smaller of the two keeps the answer and roughly halves the
     remaining distance to the component's smallest id each round, so the
     rounds grow with the log of the graph's width instead of the width.
-    Roots (labelled by themselves) offer nothing and are left out of the
-    lookup. The join is many-to-one on the label, where adaptive execution
-    splits a label shared by a large component.
+    Every label is looked up once, however many vertices share it, and roots
+    (labelled by themselves) are left out. Soon few labels remain, and the
+    vertices stay where they are.
     """
-    parents = labels.where(F.col("value") < F.col("id")).select(
-        F.col("id").alias("parent"), F.col("value").alias("grand")
-    )
-    jumped = pushed.join(parents, pushed["value"] == parents["parent"], "left")
-    value = F.least(F.col("value"), F.coalesce(F.col("grand"), F.col("value")))
-    return jumped.select("id", value.alias("value"), (value < F.col("before")).alias("changed"))
+    parents = labels.where(F.col("value") < F.col("id")).select(F.col("id").alias("value"), F.col("value").alias("grand"))
+    return parents.join(labels.select("value").distinct(), "value", "left_semi")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

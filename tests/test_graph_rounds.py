@@ -50,3 +50,19 @@ def test_a_large_frontier_moves_to_the_edges(spark, monkeypatch, edges):
             if "SortMergeJoin" in line:
                 break
     assert "SortMergeJoin" in above[-1] and not any("Exchange" in line for line in above), plan
+
+
+def test_labels_pass_along_few_edges(spark, monkeypatch):
+    passed = []
+
+    class Counted(graph._Edges):
+        def __init__(self, edges, vertex_count):
+            passed.append(edges.count())
+            super().__init__(edges, vertex_count)
+
+    monkeypatch.setattr(graph, "_Edges", Counted)
+    # Two groups in which all know each other, joined by one edge.
+    pairs = [(a + k, b + k) for k in (0, 100) for a in range(1, 40) for b in range(1, a)] + [(30, 130), (200, None)]
+    got = dict(map(tuple, graph.connected_components(spark.createDataFrame(pairs, "src bigint, dst bigint")).collect()))
+    assert got == {v: 200 if v == 200 else 1 for pair in pairs for v in pair if v is not None}
+    assert sum(passed) < 4 * len(got)
