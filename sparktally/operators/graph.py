@@ -202,39 +202,67 @@ def _spread_labels(edges: DataFrame, max_rounds: int | None) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, max_rounds: int = 1000) -> DataFrame:
     """``id, rank``: the importance of every vertex, passed on along its links.
 
-    Repeated links and self-links each count; vertices without outbound links
-    share their rank among all. A round that moves no rank by more than
-    ``tolerance * (1 - damping) / vertices`` proves every rank to be within
-    ``tolerance`` of the solution, relative to its size.
+    Repeated links and self-links each count; vertices without outbound links share
+    their rank among all. That only scales all ranks alike, so the rounds solve
+    ``score = 1 + damping * (sum of score / links of the vertices linking here)`` and
+    the scores are divided by their sum at the end.
+
+    A vertex passes on only what it received since it last did (``rest``), and only if that
+    matters. With no ``rest`` above a limit, every score is proven to be that close to the
+    solution, relative to its size. Vertices without outbound links take part only at the end.
+    When ``rest`` shrinks by a steady factor, all further rounds are added up at once.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    links = edges.where(F.col("dst").isNotNull()).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times"))
-    links = checkpointed(links)
-    leaving = links.groupBy("src").agg(F.sum("times").alias("leaving"))
-    pages = vertices(edges).join(leaving, F.col("id") == F.col("src"), "left").select("id", "leaving")
-    state = checkpointed(pages)
-    n = state.count()
-    if not n:
-        return state.select("id", F.lit(0.0).alias("rank"))
-    state = state.withColumn("rank", F.lit(1.0 / n))
-    links = _Edges(links, n)
-    held = F.sum(F.when(F.col("leaving").isNull(), F.col("rank")))
-    stuck = state.agg(held).first()[0] or 0.0
-    for _ in range(max_rounds):
-        passed = F.sum(F.col("rank") * F.col("times") / F.col("leaving")).alias("passed")
-        received = links.meet(state.where(F.col("leaving").isNotNull()), n <= BROADCAST_ROW_LIMIT).groupBy("dst").agg(passed)
-        rank = F.lit((1 - damping + damping * stuck) / n) + damping * F.coalesce("passed", F.lit(0.0))
-        state = checkpointed(
-            state.join(received, F.col("id") == F.col("dst"), "left")
-            .select("id", "leaving", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("moved"))
-        )
-        moved, stuck = state.agg(F.max("moved"), held).first()
-        stuck = stuck or 0.0
-        if moved <= tolerance * (1 - damping) / n:
-            return state.select("id", "rank")
-        state = state.drop("moved")
-    raise NoConvergenceError(f"page ranks did not settle within {max_rounds} rounds")
+    links = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("src").alias("id"), F.col("dst").isNotNull().cast("bigint").alias("leaving")),
+        F.struct(F.col("dst").alias("id"), F.lit(0).cast("bigint").alias("leaving")),
+    )).alias("end")).select("end.*")
+    pages = checkpointed(ends.where(F.col("id").isNotNull()).groupBy("id").agg(F.sum("leaving").alias("leaving")))
+    n = pages.count()
+    graph = _Edges(links.where(F.col("dst").isNotNull()), n)
+    few = n <= BROADCAST_ROW_LIMIT
+    keep = checkpointed if few else checkpointed_as_dealt
+
+    def passed(given: DataFrame) -> DataFrame:
+        """``dst, got``: what arrives of the column ``given`` of vertices with ``leaving`` links."""
+        share = given.select("id", (damping * F.col("given") / F.col("leaving")).alias("share"))
+        return graph.meet(share, few).groupBy("dst").agg(F.sum("share").alias("got"))
+
+    # Scores off by this share at most, and so their sum, leave ranks within the tolerance.
+    limit = tolerance / (2 + tolerance)
+    sent = F.when(F.abs("rest") > limit / 2, F.col("rest")).otherwise(0.0)
+    state = pages.where("leaving > 0").select("id", "leaving", F.lit(0.0).alias("score"), F.lit(1.0).alias("rest"))
+    most, size, factor, steady = (1.0 if state.limit(1).count() else 0.0), None, None, True
+    rounds = 0
+    while most > limit:
+        rounds += 1
+        if rounds > max_rounds:
+            raise NoConvergenceError(f"page ranks did not settle within {max_rounds} rounds")
+        received = passed(state.withColumn("given", sent).where("given != 0"))
+        state = keep(state.join(received, F.col("id") == F.col("dst"), "left").select("id", "leaving", "score", "rest", F.coalesce("got", F.lit(0.0)).alias("got")))
+
+        def after(times: float) -> list:
+            return [(F.col("score") + times * sent).alias("score"), (F.col("rest") + times * (F.col("got") - sent)).alias("rest")]
+
+        rest = after(1.0)[1]
+        total, got, size, most = state.agg(F.sum(F.abs(sent)), F.sum(F.abs("got")), F.sum(F.abs(rest)), F.max(F.abs(rest))).first()
+        before, factor = factor, min(got / total, damping)
+        times = 1.0
+        if most > limit and steady and before is not None and abs(factor - before) < 0.1:
+            ahead = 1 / (1 - factor)
+            rest = after(ahead)[1]
+            new_size, new_most = state.agg(F.sum(F.abs(rest)), F.max(F.abs(rest))).first()
+            # Where it does not help, plain rounds go on: they always settle.
+            steady = new_size < size
+            if steady:
+                times, most, factor = ahead, new_most, None
+        state = state.select("id", "leaving", *after(times))
+    scores = pages.join(passed(state.withColumn("given", F.col("score") + F.col("rest"))), F.col("id") == F.col("dst"), "left")
+    scores = checkpointed(scores.select("id", (1 + F.coalesce("got", F.lit(0.0))).alias("score")))
+    links.unpersist()
+    return scores.select("id", (F.col("score") / F.lit(scores.agg(F.sum("score")).first()[0])).alias("rank"))
 
 
 def _small_side(offers: DataFrame, few_vertices: bool) -> tuple[DataFrame, DataFrame | None]:

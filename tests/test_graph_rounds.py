@@ -66,3 +66,12 @@ def test_labels_pass_along_few_edges(spark, monkeypatch):
     got = dict(map(tuple, graph.connected_components(spark.createDataFrame(pairs, "src bigint, dst bigint")).collect()))
     assert got == {v: 200 if v == 200 else 1 for pair in pairs for v in pair if v is not None}
     assert sum(passed) < 4 * len(got)
+
+
+def test_ranks_caught_by_a_page_settle_in_few_rounds(spark):
+    # Page 1 links only to itself; plain rounds would shrink what it passes on by 15 % each.
+    rows = [(1, 1)] + [(k, 1) for k in range(2, 59)]
+    ranks = dict(map(tuple, graph.page_rank(spark.createDataFrame(rows, "src bigint, dst bigint"), max_rounds=8).collect()))
+    own = 0.15 / 58
+    want = {1: own * (1 + 57 * 0.85) / 0.15} | dict.fromkeys(range(2, 59), own)
+    assert ranks.keys() == want.keys() and all(abs(ranks[k] - want[k]) <= 1e-3 * want[k] for k in want)
