@@ -37,8 +37,8 @@ from pyspark.sql import functions as F
 
 from sparktally.llm import tables
 from sparktally.llm.words import Words, mix, text_words, windows
-from sparktally.operators.graph import connected_components
-from sparktally.session import broadcast_if_small, checkpointed, shuffle_partitions
+from sparktally.operators.graph import contracted_components
+from sparktally.session import broadcast_if_small, checkpointed, checkpointed_as_dealt, shuffle_partitions
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
@@ -381,8 +381,9 @@ def linked_groups(sets: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFram
     """
     lists = _lists(sets, percent)
     lists = lists.join(lists.groupBy("key").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("key"), "key")
-    lists = checkpointed(lists.join(sets.select("node", *SKETCH), "node"))
-    edges = groups = None
+    # Every step looks at whole lists, so they are dealt by key once and stay where they are.
+    lists = checkpointed_as_dealt(lists.join(sets.select("node", *SKETCH), "node").repartition("key"))
+    groups = None
     before, step = float("inf"), "stars"
     while step != "done":
         grp = F.coalesce("grp", "node") if groups else F.col("node")
@@ -390,14 +391,14 @@ def linked_groups(sets: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFram
         sizes = tagged.groupBy("key", "grp").agg(F.count(F.lit(1)).alias("c"))
         c, cc = F.sum("c"), F.sum(F.col("c") * F.col("c"))
         mixed = sizes.groupBy("key").agg(((c * c - cc) / 2).alias("open"), c.alias("members")).where("open > 0")
-        mixed = checkpointed(mixed)
+        mixed = checkpointed_as_dealt(mixed)
         left = mixed.agg(F.sum("open")).first()[0]
         if not left:
             break
         if step == "stars" and left > STAR_GAIN * before:
             step = "joining pairs"
         before = left
-        tagged = checkpointed(tagged.join(mixed.select("key", "members"), "key"))
+        tagged = tagged.join(mixed.select("key", "members"), "key")
         if step == "stars":
             other = F.struct("n", "grp", *SKETCH, "node")
             others = tagged.groupBy("key").agg(F.min_by(other, F.xxhash64("node", F.lit(left))).alias("other"))
@@ -407,8 +408,10 @@ def linked_groups(sets: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFram
             pairs = _compared(tagged, percent, step == "joining pairs")
             step = "all pairs" if step == "joining pairs" else "done"
         found = _links(pairs, sets, percent)
-        edges = checkpointed(edges.unionByName(found) if edges else found)
-        groups = checkpointed(connected_components(edges).select(F.col("id").alias("node"), F.col("component").alias("grp")))
+        # One edge from each node to its group stands for all links found before.
+        edges = found.unionByName(groups.select(F.col("node").alias("src"), F.col("grp").alias("dst"))) if groups else found
+        groups = contracted_components(edges).select(F.col("id").alias("node"), F.col("component").alias("grp"))
+        groups = broadcast_if_small(checkpointed(groups))
     return groups if groups else sets.select("node", F.col("node").alias("grp")).limit(0)
 
 
@@ -430,7 +433,7 @@ def near_duplicates(documents: DataFrame, percent: int = THRESHOLD_PERCENT) -> D
     texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("text")
     columns = ", ".join(f"{c} bigint" for c in SKETCH)
     sets = texts.mapInArrow(_full_sets, f"node bigint, n bigint, keys array<bigint>, {columns}")
-    sets = checkpointed(sets.join(hopeful.select("node"), "node", "left_semi").dropDuplicates(["node"]))
+    sets = checkpointed_as_dealt(sets.join(hopeful.select("node"), "node", "left_semi").dropDuplicates(["node"]))
     groups = linked_groups(sets, percent)
     classes = copies.join(groups, copies["digest"] == groups["node"], "left").select(
         "digest", "first_id", F.coalesce("grp", "digest").alias("grp")

@@ -199,6 +199,31 @@ def _spread_labels(edges: DataFrame, max_rounds: int | None) -> DataFrame:
     return state.df.select("id", F.col("value").alias("component"))
 
 
+def contracted_components(edges: DataFrame) -> DataFrame:
+    """``id, component`` of :func:`connected_components`, for ids in no order, such as hashes.
+
+    ``edges`` has two ends in every row; a vertex whose only edge is to itself is left out.
+    Each round replaces every vertex by the smallest one beside it, and that by the smallest
+    beside it in turn, and drops edges that have become loops, until none is left. That takes
+    few rounds of two shuffles each. Where ids rise along a long path, it takes many.
+    """
+    groups = None
+    rest = checkpointed(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    while groups is None or not rest.isEmpty():
+        ways = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+        nearest = rest.select(ways.alias("way")).select("way.*").groupBy("src").agg(F.least("src", F.min("dst")).alias("near"))
+        further = nearest.select(F.col("src").alias("near"), F.col("near").alias("new"))
+        moves = broadcast_if_small(checkpointed(nearest.join(further, "near").select(F.col("src").alias("old"), "new")))
+        for end in ("src", "dst"):
+            rest = rest.join(moves.withColumnRenamed("old", end), end).drop(end).withColumnRenamed("new", end)
+        rest = checkpointed(rest.where(F.col("src") != F.col("dst")).distinct())
+        if groups is None:
+            groups = moves.select(F.col("old").alias("id"), F.col("new").alias("component"))
+        else:
+            groups = groups.join(moves, F.col("component") == F.col("old"), "left").select("id", F.coalesce("new", "component").alias("component"))
+    return groups
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, max_rounds: int = 1000) -> DataFrame:
     """``id, rank``: the importance of every vertex, passed on along its links.
 

@@ -84,6 +84,17 @@ def test_blocks_hand_on_few_pairs():
     assert sum(b.num_rows for b in jj._candidates(75, False)(iter(halves))) == 60 * 59 // 2
 
 
+def test_groups_grow_with_few_shuffles(documents, spark):
+    rng = random.Random(6)
+    bases = [[f"w{rng.randrange(4000)}" for _ in range(90)] for _ in range(8)]
+    docs = documents([" ".join(changed(rng, base, 1)) for base in bases for _ in range(12)])
+    number = spark.sparkContext._jsc.sc().newShuffleId
+    before = number()
+    groups = {r["component_id"] for r in jj.near_duplicates(docs).collect()}
+    assert len(groups) < 40
+    assert number() - before < 50
+
+
 def test_other_columns_may_have_any_name(spark):
     text = " ".join(f"w{k}" for k in range(50))
     rows = [(77, 1, text, "a"), (78, 2, text, "b"), (79, 3, "other", "c")]

@@ -68,6 +68,15 @@ def test_labels_pass_along_few_edges(spark, monkeypatch):
     assert sum(passed) < 4 * len(got)
 
 
+def test_contracted_groups_are_the_components(spark, edges):
+    pairs = edges.where("dst is not null and src % 7 < 2 and dst % 5 < 2").select(F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst"))
+    want = {r for r in map(tuple, graph.connected_components(pairs).collect())}
+    lone = {(r["src"], r["src"]) for r in pairs.where("src = dst").collect()}
+    got = list(map(tuple, graph.contracted_components(pairs).collect()))
+    assert len(got) == len(set(got)) and want - lone <= set(got) <= want
+    assert graph.contracted_components(pairs.limit(0)).count() == 0
+
+
 def test_ranks_caught_by_a_page_settle_in_few_rounds(spark):
     # Page 1 links only to itself; plain rounds would shrink what it passes on by 15 % each.
     rows = [(1, 1)] + [(k, 1) for k in range(2, 59)]
