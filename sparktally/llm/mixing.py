@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparktally.llm import tables
 from sparktally.session import broadcast_if_small, checkpointed
@@ -57,6 +59,16 @@ def find_power(shares: list[float], max_passes: float | None = MAX_PASSES, targe
     return high
 
 
+def word_count(text: Column) -> Column:
+    """Words of a text, 0 for NULL.
+
+    Only the first character of each word is kept and counted. A list of all words
+    of every long text would take far more memory.
+    """
+    firsts = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+|([^\x20\x09-\x0D])[^\x20\x09-\x0D]*", "$1")
+    return F.length(firsts)
+
+
 def mix_sources(documents: DataFrame, max_passes: float | None = MAX_PASSES, target_entropy: float | None = None) -> DataFrame:
     """Rows of ``documents`` as often as the mixture uses them, with their place in it.
 
@@ -66,10 +78,10 @@ def mix_sources(documents: DataFrame, max_passes: float | None = MAX_PASSES, tar
     without a source form a source of their own. One row per source reaches
     the driver.
     """
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     source = F.struct(F.col("source").alias("s"))
     luck = F.xxhash64("doc_id", F.length("text"))
-    sizes = documents.select(source.alias("mix_source"), F.greatest(words, F.lit(1)).cast("bigint").alias("t"), luck.alias("mix_luck"))
+    sizes = documents.select(source.alias("mix_source"), F.greatest(word_count(F.col("text")), F.lit(1)).cast("bigint").alias("t"), luck.alias("mix_luck"))
+    sizes = checkpointed(sizes)  # read twice below, and far smaller than the texts
     totals = sizes.groupBy("mix_source").agg(F.sum("t").alias("t")).orderBy("mix_source").collect()
     shares = [r["t"] / sum(x["t"] for x in totals) for r in totals]
     power = find_power(shares, max_passes, target_entropy)
@@ -78,9 +90,10 @@ def mix_sources(documents: DataFrame, max_passes: float | None = MAX_PASSES, tar
         for r, p, w in zip(totals, passes(shares, power) if shares else [], tempered(shares, power) if shares else [], strict=True)
     ]
     kind = documents.schema["source"].dataType.simpleString()
-    wanted = documents.sparkSession.createDataFrame(
-        plan, f"s {kind}, mix_blocks bigint, mix_passes double, mix_weight double, mix_tokens bigint"
-    ).withColumn("mix_source", F.struct("s")).drop("s")
+    schema = StructType.fromDDL(f"s {kind}, mix_blocks bigint, mix_passes double, mix_weight double, mix_tokens bigint")
+    # An Arrow table reaches the executors without starting Python workers there.
+    table = pa.table({name: [row[k] for row in plan] for k, name in enumerate(schema.names)})
+    wanted = documents.sparkSession.createDataFrame(table, schema).withColumn("mix_source", F.struct("s")).drop("s")
     wanted = F.broadcast(wanted)  # one row per source, as collected above
     block = F.pmod("mix_luck", "mix_blocks").alias("mix_block")
     blocks = sizes.join(wanted, "mix_source").groupBy("mix_source", block).agg(
